@@ -9,9 +9,14 @@ location and return what they wrote, read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velotrack.functions.names import basename
 from velotrack.operators import ingest, reports
-from velotrack.plans import catalog
+from velotrack.plans import backfill, catalog, exports, storage
+from velotrack.plans.backfill import Warehouse
+from velotrack.schema import TRIP_COLUMNS
+from velotrack.session import run_folder
 from velotrack.sources import archives as bucket
 from velotrack.sources.tables import read_table, read_trips
 
@@ -103,8 +108,6 @@ def archive_key_filter(spark: SparkSession, data_dir: str, year: str = DEFAULT_Y
 
 def archive_count(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Number of keys passing the year and satellite filter."""
-    from pyspark.sql import functions as F
-
     return archive_key_filter(spark, data_dir, year).agg(F.count(F.lit(1)).alias("archive_count"))
 
 
@@ -159,3 +162,139 @@ def month_object_names(spark: SparkSession, data_dir: str, year: str = DEFAULT_Y
 def stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Done exports re-uploaded after their completion marker."""
     return catalog.stale_exports(*_bucket(spark, data_dir))
+
+
+# Loads, staging, exports and markers --------------------------------------
+
+def _warehouse(spark: SparkSession, job: str, data_dir: str, seed: bool = True) -> Warehouse:
+    wh = Warehouse(run_folder(spark, job))
+    if seed:
+        backfill.seed_markers(spark, wh, read_table(spark, data_dir, "run_markers"))
+    return wh
+
+
+def monthly_backfill(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Load every pending export of the year, export its reports, mark it done.
+
+    Returns the trip table after the run: stored trips (src_key null) plus
+    the valid rows of every loaded export (src_key its archive key).
+    """
+    wh = _warehouse(spark, "monthly_backfill", data_dir)
+    legacy = read_trips(spark, data_dir)
+    backfill.run_backfill(spark, wh, read_table(spark, data_dir, "archives"), legacy, year)
+    return backfill.trip_table(spark, wh, legacy)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Finish a run that stopped after unzipping into staging.
+
+    Staged files left by the stopped run are adopted, then replaced from the
+    archives (a staged file may be cut off), so the result equals one
+    uninterrupted backfill.
+    """
+    wh = _warehouse(spark, "resume_after_stop", data_dir)
+    backfill.adopt_staged_lines(spark, wh, read_table(spark, data_dir, "staged_lines"))
+    legacy = read_trips(spark, data_dir)
+    backfill.run_backfill(spark, wh, read_table(spark, data_dir, "archives"), legacy, year)
+    return backfill.trip_table(spark, wh, legacy)
+
+
+def unzip_to_staging(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Unpack each pending export's CSV member into the staging table."""
+    wh = _warehouse(spark, "unzip_to_staging", data_dir)
+    archives = read_table(spark, data_dir, "archives")
+    pending = catalog.pending_exports(archives, backfill.read_markers(spark, wh), year)
+    keys = [r.key for r in pending.select("key").collect()]
+    chosen = archives.filter(F.col("key").isin(keys))
+    backfill.check_archives(chosen)
+    backfill.stage_exports(spark, wh, chosen)
+    return backfill.staged(spark, wh, keys).select("path", "line_no", "line")
+
+
+def load_staged_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files already in the staging folder into the trip table.
+
+    Returns the loaded rows with src_month, the month in the file name.
+    """
+    wh = _warehouse(spark, "load_staged_month", data_dir, seed=False)
+    backfill.load_lines(spark, wh, read_table(spark, data_dir, "staged_lines"))
+    loaded = backfill.stored_trips(spark, wh)
+    return loaded.select(
+        *TRIP_COLUMNS,
+        F.substring(basename(F.col("src_key")), 1, 6).cast("int").alias("src_month"),
+    )
+
+
+def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rejected staged records raw, with reason and source month."""
+    wh = _warehouse(spark, "reject_quarantine", data_dir, seed=False)
+    backfill.load_lines(spark, wh, read_table(spark, data_dir, "staged_lines"))
+    return backfill.rejects(spark, wh).select(
+        "path", "line_no", F.col("src_month").cast("int").alias("src_month"),
+        "reject_column", *TRIP_COLUMNS,
+    )
+
+
+def file_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and rejected rows per staged file, from one validation pass."""
+    records = _staged_records(spark, data_dir)
+    verdicts = ingest.row_verdicts(records, "path")
+    return verdicts.groupBy("path").agg(
+        F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
+        F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
+    )
+
+
+def report_refresh_months(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Start months a load of the pending exports touches, whose reports it rewrites."""
+    wh = _warehouse(spark, "report_refresh_months", data_dir)
+    keys = backfill.run_backfill(
+        spark, wh, read_table(spark, data_dir, "archives"), read_trips(spark, data_dir), year
+    )
+    loaded = backfill.stored_trips(spark, wh).filter(F.col("src_key").isin(keys))
+    return loaded.groupBy(F.col("ym").cast("int").alias("ym")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("src_key").alias("exports")
+    )
+
+
+def commit_month_markers(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Markers after a successful run: existing ones plus one per loaded export."""
+    wh = _warehouse(spark, "commit_month_markers", data_dir)
+    backfill.run_backfill(
+        spark, wh, read_table(spark, data_dir, "archives"), read_trips(spark, data_dir), year
+    )
+    return backfill.read_markers(spark, wh).select("key", "body")
+
+
+def reload_republished_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload done exports re-published after their marker; returns their
+    replacement rows as now stored, with src_key."""
+    wh = _warehouse(spark, "reload_republished_month", data_dir)
+    keys = backfill.reload_republished(
+        spark, wh, read_table(spark, data_dir, "archives"), read_trips(spark, data_dir)
+    )
+    stored = backfill.stored_trips(spark, wh)
+    return stored.filter(F.col("src_key").isin(keys)).select(*TRIP_COLUMNS, "src_key")
+
+
+def export_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four daily report files of every month in the trip table."""
+    root = run_folder(spark, "export_monthly_reports")
+    exports.write_reports(read_trips(spark, data_dir), root)
+    return exports.written_reports(spark, root)
+
+
+def month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trip table split by start month; rows per stored month."""
+    path = run_folder(spark, "month_partitioned_write")
+    storage.write_month_partitioned(read_trips(spark, data_dir), path)
+    return spark.read.parquet(path).groupBy(F.col("ym").cast("int").alias("ym")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the trip table by month, sorted by gender and start time."""
+    path = run_folder(spark, "clustered_write")
+    storage.write_clustered(read_trips(spark, data_dir), path)
+    return spark.read.parquet(path).select(*TRIP_COLUMNS, F.col("ym").cast("int").alias("ym"))
