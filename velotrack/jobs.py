@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.functions.names import basename
-from velotrack.operators import ingest, reports
+from velotrack.operators import ingest, quality, reports, sketches, stations, trends
 from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
@@ -298,3 +298,125 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "clustered_write")
     storage.write_clustered(read_trips(spark, data_dir), path)
     return spark.read.parquet(path).select(*TRIP_COLUMNS, F.col("ym").cast("int").alias("ym"))
+
+
+# Station, bike, quality and trend analytics -------------------------------
+
+def station_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and mean duration per start station and date."""
+    return stations.daily_departures(read_trips(spark, data_dir))
+
+
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net change per station and date."""
+    return stations.net_flow(read_trips(spark, data_dir))
+
+
+def station_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start stations ranked by departures within each month."""
+    return stations.rank_by_month(read_trips(spark, data_dir))
+
+
+def station_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per station."""
+    return stations.dimension_latest(read_trips(spark, data_dir))
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned spelling of each station with its period of use."""
+    return stations.name_history(read_trips(spark, data_dir))
+
+
+def bike_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and riding time per bike and date."""
+    return trends.bike_daily_utilization(read_trips(spark, data_dir))
+
+
+def long_trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips with impossible times or durations."""
+    return quality.long_trip_outliers(read_trips(spark, data_dir))
+
+
+def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trips present more than once."""
+    return quality.duplicate_rows(read_trips(spark, data_dir))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly export, valid rows inside, before and after its month."""
+    return quality.late_rows(bucket.expand_members(read_table(spark, data_dir, "archives")))
+
+
+def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly export: lines, records, valid, rejected and repeats."""
+    return quality.file_quality(bucket.expand_members(read_table(spark, data_dir, "archives")))
+
+
+def reject_reasons_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly export, rejected records by failing column."""
+    return quality.reject_reasons(bucket.expand_members(read_table(spark, data_dir, "archives")))
+
+
+def usertype_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips per cleaned user type and their share."""
+    return trends.usertype_mix(read_trips(spark, data_dir))
+
+
+def rider_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips per rider age band."""
+    return trends.age_bands(read_trips(spark, data_dir))
+
+
+def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips with a trailing seven-calendar-day total."""
+    return trends.rolling_7day(read_trips(spark, data_dir))
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and change against the previous calendar month."""
+    return trends.month_over_month(read_trips(spark, data_dir))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by hour of day, weekdays against weekends."""
+    return trends.hourly_profile(read_trips(spark, data_dir))
+
+
+def top_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used routes of each month."""
+    return trends.top_routes(read_trips(spark, data_dir))
+
+
+def trip_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line distance and speed statistics per month."""
+    return trends.distance_stats(read_trips(spark, data_dir))
+
+
+def round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of round trips per month."""
+    return trends.round_trip_share(read_trips(spark, data_dir))
+
+
+def peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest and quietest day of each month."""
+    return trends.peak_days(read_trips(spark, data_dir))
+
+
+def approx_distinct_bikes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct bikes per day."""
+    return sketches.distinct_bikes_daily(read_trips(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles per month."""
+    return sketches.duration_quantiles(read_trips(spark, data_dir))
+
+
+def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest start stations."""
+    return sketches.top_start_stations(read_trips(spark, data_dir))
+
+
+def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    """A one-percent sample of trips within every month and gender."""
+    return sketches.stratified_sample(read_trips(spark, data_dir), fraction)
