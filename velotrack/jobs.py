@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.functions.names import basename
-from velotrack.operators import ingest, quality, reports, sketches, stations, trends
+from velotrack.operators import ingest, quality, reports, sequences, sketches, stations, trends
 from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
@@ -420,3 +420,15 @@ def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """A one-percent sample of trips within every month and gender."""
     return sketches.stratified_sample(read_trips(spark, data_dir), fraction)
+
+
+# Bike sequences -------------------------------------------------------------
+
+def bike_relocation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a bike's next trip starts away from where its last one ended."""
+    return sequences.relocation_gaps(read_trips(spark, data_dir))
+
+
+def bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike's usage sessions over the whole trip table."""
+    return sequences.usage_sessions(read_trips(spark, data_dir))
