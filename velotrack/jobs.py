@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.functions.names import basename
-from velotrack.operators import ingest, quality, reports, sequences, sketches, stations, trends
+from velotrack.operators import graph, ingest, models, quality, reports, sequences, sketches, stations, trends
 from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
@@ -432,3 +432,32 @@ def bike_relocation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's usage sessions over the whole trip table."""
     return sequences.usage_sessions(read_trips(spark, data_dir))
+
+
+# Station network --------------------------------------------------------------
+
+def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of stations connected by trips, labelled by their smallest id."""
+    return graph.components(read_trips(spark, data_dir))
+
+
+def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of each station over trip flows."""
+    return graph.pagerank(read_trips(spark, data_dir))
+
+
+# Models -------------------------------------------------------------------------
+
+def station_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service zones of stations by position (k-means)."""
+    return models.station_zones(read_trips(spark, data_dir))
+
+
+def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casual customer against subscriber classifier, trained before April 2024."""
+    return models.usertype_classifier(read_trips(spark, data_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of June 2024 daily trips from the days before it."""
+    return models.demand_forecast(read_trips(spark, data_dir))
