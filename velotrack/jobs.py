@@ -17,6 +17,8 @@ from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
 from velotrack.session import run_folder
+from velotrack.streaming import archives as stream_archives
+from velotrack.streaming import trips as stream_trips
 from velotrack.sources import archives as bucket
 from velotrack.sources.tables import read_table, read_trips
 
@@ -461,3 +463,46 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of June 2024 daily trips from the days before it."""
     return models.demand_forecast(read_trips(spark, data_dir))
+
+
+# Streams --------------------------------------------------------------------------
+
+def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trip counts kept current over the stream of trip files."""
+    root = run_folder(spark, "streaming_daily_counts")
+    stream_trips.daily_counts(stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return stream_trips.latest_view(spark, f"{root}/out", ["date"])
+
+
+def streaming_hourly_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly departures per start station kept current over the stream."""
+    root = run_folder(spark, "streaming_hourly_station_departures")
+    stream_trips.hourly_station_departures(
+        stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint"
+    )
+    return stream_trips.latest_view(spark, f"{root}/out", ["window_start", "station_id"])
+
+
+def streaming_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trip rows out of a stream with retried, repeated rows."""
+    root = run_folder(spark, "streaming_dedup_trips")
+    stream_trips.dedup_rows(stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select(*TRIP_COLUMNS)
+
+
+def streaming_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bike usage sessions kept current over the stream of trip files."""
+    root = run_folder(spark, "streaming_bike_sessions")
+    stream_trips.bike_sessions(
+        stream_trips.trip_stream(spark, data_dir), f"{root}/rows", f"{root}/out", f"{root}/checkpoint"
+    )
+    return stream_trips.latest_sessions(spark, f"{root}/out")
+
+
+def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Load, report and mark arriving exports once each; returns the trip table."""
+    wh = _warehouse(spark, "streaming_archive_ingest", data_dir)
+    legacy = read_trips(spark, data_dir)
+    stream = stream_archives.archive_stream(spark, data_dir, "archives.parquet")
+    stream_archives.ingest(stream, wh, legacy, year, f"{wh.root}/checkpoint")
+    return backfill.trip_table(spark, wh, legacy)
