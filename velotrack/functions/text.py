@@ -5,6 +5,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from velotrack.functions.shipping import ship_by_value
@@ -17,7 +18,7 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc_strip(names: pd.Series) -> pd.Series:
     """Unicode NFC form without surrounding white space, case kept.
 

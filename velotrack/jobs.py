@@ -20,6 +20,7 @@ from velotrack.session import run_folder
 from velotrack.streaming import archives as stream_archives
 from velotrack.streaming import trips as stream_trips
 from velotrack.sources import archives as bucket
+from velotrack.sources import jdbc
 from velotrack.sources.tables import read_table, read_trips
 
 DEFAULT_YEAR = "2024"
@@ -506,3 +507,21 @@ def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEF
     stream = stream_archives.archive_stream(spark, data_dir, "archives.parquet")
     stream_archives.ingest(stream, wh, legacy, year, f"{wh.root}/checkpoint")
     return backfill.trip_table(spark, wh, legacy)
+
+
+# External database ------------------------------------------------------------------
+
+# In-process embedded database bundled with Spark: no server, no port.
+EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips to a SQL database and read daily counts back from it.
+
+    Uses an in-memory embedded database that lives inside the Spark JVM; a
+    deployment passes its own URL and driver to ``velotrack.sources.jdbc``.
+    """
+    name = run_folder(spark, "jdbc").rsplit("/", 1)[-1]
+    url = f"jdbc:derby:memory:velotrack_{name};create=true"
+    jdbc.write_trips(read_trips(spark, data_dir), url, "TRIPS", EMBEDDED_DRIVER)
+    return jdbc.daily_counts_from_db(spark, url, "TRIPS", EMBEDDED_DRIVER).orderBy("date")

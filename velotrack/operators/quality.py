@@ -102,3 +102,21 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
         .groupBy("key", "reject_column")
         .agg(F.count(F.lit(1)).alias("rejected"))
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``trips`` table.
+LONG_TRIP_OUTLIERS_SQL = """
+select bike_id, starttime, stoptime, tripduration, start_station_id, reason from (
+  select *, case
+    when stoptime < starttime then 'stop_before_start'
+    when tripduration = 0 then 'zero_duration'
+    when tripduration >= 86400 then 'over_one_day'
+    when abs(date_diff('second', starttime, stoptime) - tripduration) > 1 then 'duration_mismatch'
+  end as reason from trips)
+where reason is not null
+"""
+
+DUPLICATE_ROWS_SQL = """
+select *, count(*) as copies from trips
+group by all having count(*) > 1
+"""

@@ -166,3 +166,90 @@ def report_invariants(trips: DataFrame) -> DataFrame:
 
 def with_month_key(trips: DataFrame) -> DataFrame:
     return trips.withColumn("ym", year_month(F.col("starttime")))
+
+
+# Reference SQL (DuckDB dialect) of the daily reports over a ``trips`` table,
+# used to cross-check results with an independent engine.
+_DAY_GENDER_SQL = """
+select cast(starttime as date) as date, gender,
+       count(*) as n, avg(tripduration) as mean
+from trips group by 1, 2
+"""
+
+DAILY_TRIP_COUNT_SQL = """
+select cast(starttime as date) as date, count(*) as trip_on_days
+from trips group by 1 order by 1
+"""
+
+DAILY_AVG_DURATION_SQL = """
+select date, sec as avg_tripduration_on_days_sec,
+       printf('%02d:%02d:%02d', (cast(sec as bigint) // 3600) % 24,
+              (cast(sec as bigint) // 60) % 60, cast(sec as bigint) % 60) as avg_tripduration_on_days_hms
+from (select cast(starttime as date) as date, round_even(avg(tripduration), 0) as sec
+      from trips group by 1)
+order by date
+"""
+
+DAILY_TRIPS_BY_GENDER_SQL = """
+select cast(starttime as date) as date, gender, count(*) as trip_on_days
+from trips group by 1, 2 order by 1, 2
+"""
+
+DAILY_GENDER_SUMMARY_SQL = """
+select date, gender, sec as avg_tripduration_on_days_sec,
+       printf('%02d:%02d:%02d', (cast(sec as bigint) // 3600) % 24,
+              (cast(sec as bigint) // 60) % 60, cast(sec as bigint) % 60) as avg_tripduration_on_days_hms,
+       n as trip_on_days
+from (select cast(starttime as date) as date, gender, round_even(avg(tripduration), 0) as sec,
+             count(*) as n
+      from trips group by 1, 2)
+order by date, gender
+"""
+
+MONTH_FILTER_MARCH_2024_SQL = """
+select * from trips
+where starttime >= timestamp '2024-03-01 00:00:00' and starttime < timestamp '2024-04-01 00:00:00'
+"""
+
+MARCH_2024_GENDER_SUMMARY_SQL = DAILY_GENDER_SUMMARY_SQL.replace(
+    "from trips group by 1, 2)",
+    "from trips where starttime >= timestamp '2024-03-01 00:00:00'"
+    " and starttime < timestamp '2024-04-01 00:00:00' group by 1, 2)",
+)
+
+_HMS = ("printf('%02d:%02d:%02d', (cast(sec as bigint) // 3600) % 24, "
+        "(cast(sec as bigint) // 60) % 60, cast(sec as bigint) % 60)")
+
+REPORT_BUNDLE_SQL = f"""
+select 'trip-count' as report, cast(starttime as date) as date, cast(null as bigint) as gender,
+       cast(null as double) as avg_tripduration_on_days_sec,
+       cast(null as varchar) as avg_tripduration_on_days_hms, count(*) as trip_on_days
+from trips group by 2
+union all
+select 'tripduration-avg', date, null, sec, {_HMS}, null
+from (select cast(starttime as date) as date, round_even(avg(tripduration), 0) as sec from trips group by 1)
+union all
+select 'trip-by-gender', cast(starttime as date), gender, null, null, count(*)
+from trips group by 2, 3
+union all
+select 'tripdata-full', date, gender, sec, {_HMS}, n
+from (select cast(starttime as date) as date, gender, round_even(avg(tripduration), 0) as sec,
+             count(*) as n from trips group by 1, 2)
+"""
+
+REPORT_INVARIANTS_SQL = """
+with g as (
+  select cast(starttime as date) as date, gender, count(*) as n,
+         round_even(avg(tripduration), 0) as sec
+  from trips group by 1, 2
+), d as (
+  select cast(starttime as date) as date, count(*) as n, round_even(avg(tripduration), 0) as sec
+  from trips group by 1
+), w as (
+  select date, sum(n) as s, sum(sec * n) / sum(n) as wavg from g group by 1
+)
+select d.date, d.n as trips, w.s as gender_sum, w.s as full_sum, d.sec as avg_sec,
+       w.wavg as weighted_gender_avg,
+       (d.n = w.s and abs(d.sec - w.wavg) <= 1) as consistent
+from d join w using (date) order by d.date
+"""

@@ -129,3 +129,30 @@ def name_history(trips: DataFrame) -> DataFrame:
         F.max("starttime").alias("last_seen"),
         F.sum("w").cast("bigint").alias("rows"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``trips`` table.
+DAILY_DEPARTURES_SQL = """
+select cast(starttime as date) as date, start_station_id as station_id,
+       count(*) as departures, avg(tripduration) as mean_duration
+from trips group by 1, 2
+"""
+
+NET_FLOW_SQL = """
+with s as (
+  select cast(starttime as date) as date, start_station_id as station_id, 1 as d, 0 as a from trips
+  union all
+  select cast(stoptime as date), end_station_id, 0, 1 from trips
+)
+select date, station_id, cast(sum(d) as bigint) as departures, cast(sum(a) as bigint) as arrivals,
+       cast(sum(a) - sum(d) as bigint) as net
+from s group by 1, 2
+"""
+
+RANK_BY_MONTH_SQL = """
+select ym, station_id, departures,
+       cast(rank() over (partition by ym order by departures desc) as integer) as rank
+from (select cast(year(starttime) * 100 + month(starttime) as integer) as ym,
+             start_station_id as station_id, count(*) as departures
+      from trips group by 1, 2)
+"""

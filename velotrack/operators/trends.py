@@ -162,3 +162,83 @@ def bike_daily_utilization(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.to_date("starttime").alias("date"), "bike_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("ride_seconds")
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``trips`` table.
+_YM = "cast(year(starttime) * 100 + month(starttime) as integer)"
+
+USERTYPE_MIX_SQL = f"""
+select ym, usertype, trips, trips / sum(trips) over (partition by ym) as share
+from (select {_YM} as ym, lower(regexp_replace(usertype, '^\\s+|\\s+$', '', 'g')) as usertype,
+             count(*) as trips
+      from trips group by 1, 2)
+"""
+
+AGE_BANDS_SQL = f"""
+with t as (
+  select {_YM} as ym, regexp_replace(birthyear, '^\\s+|\\s+$', '', 'g') as byr, year(starttime) as y
+  from trips
+), a as (
+  select ym, case when regexp_full_match(byr, '[0-9]{{4}}') then y - cast(byr as integer) end as age from t
+)
+select ym,
+       case when age is null or age < 10 or age > 100 then 'unknown'
+            when age < 25 then '<25' when age < 35 then '25-34' when age < 50 then '35-49'
+            when age < 65 then '50-64' else '65+' end as band,
+       count(*) as trips
+from a group by 1, 2
+"""
+
+ROLLING_7DAY_SQL = """
+select date, trips,
+       sum(trips) over (order by date range between interval 6 days preceding and current row) as trips_7d
+from (select cast(starttime as date) as date, count(*) as trips from trips group by 1)
+"""
+
+MONTH_OVER_MONTH_SQL = f"""
+with m as (select {_YM} as ym, count(*) as trips from trips group by 1)
+select m.ym, m.trips, p.trips as prev_trips, m.trips / p.trips - 1 as growth
+from m left join m p
+  on p.ym = case when m.ym % 100 = 1 then m.ym - 89 else m.ym - 1 end
+"""
+
+HOURLY_PROFILE_SQL = """
+with t as (
+  select case when dayofweek(starttime) in (0, 6) then 'weekend' else 'weekday' end as day_type,
+         cast(hour(starttime) as integer) as hour, cast(starttime as date) as date
+  from trips
+), d as (select day_type, count(distinct date) as days from t group by 1)
+select t.day_type, hour, count(*) as trips, count(*) / any_value(d.days) as per_day
+from t join d using (day_type) group by 1, 2
+"""
+
+TOP_ROUTES_SQL = f"""
+select ym, rank, start_station_id, end_station_id, trips from (
+  select ym, start_station_id, end_station_id, trips,
+         cast(row_number() over (partition by ym order by trips desc, start_station_id,
+                                 end_station_id) as integer) as rank
+  from (select {_YM} as ym, start_station_id, end_station_id, count(*) as trips
+        from trips group by 1, 2, 3))
+where rank <= 10
+"""
+
+ROUND_TRIP_SHARE_SQL = f"""
+select {_YM} as ym, count(*) as trips,
+       count(*) filter (where start_station_id = end_station_id) as round_trips,
+       (count(*) filter (where start_station_id = end_station_id)) / count(*) as share
+from trips group by 1
+"""
+
+PEAK_DAYS_SQL = f"""
+with d as (select cast(starttime as date) as date, {_YM} as ym, count(*) as trips
+           from trips group by 1, 2)
+select ym,
+       arg_min(date, (-trips, date)) as busiest_date, max(trips) as busiest_trips,
+       arg_min(date, (trips, date)) as quietest_date, min(trips) as quietest_trips
+from d group by 1
+"""
+
+BIKE_DAILY_UTILIZATION_SQL = """
+select cast(starttime as date) as date, bike_id, count(*) as trips, sum(tripduration) as ride_seconds
+from trips group by 1, 2
+"""

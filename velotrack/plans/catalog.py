@@ -114,3 +114,56 @@ def markers_after(run_markers: DataFrame, loaded: DataFrame, written_at=None) ->
     )
     new = new.join(run_markers.select("key"), "key", "left_anti")
     return run_markers.select("key", "body", "last_modified").unionByName(new)
+
+
+# Reference SQL (DuckDB dialect) over ``archives`` and ``run_markers`` for
+# the year 2024.
+LEDGER_SQL = """
+select regexp_extract(key, '^logs/([^/]+)/', 1) as area,
+       cast(substr(regexp_extract(key, '[^/]*$'), 1, 6) as integer) as ym,
+       last_modified as marked_at
+from run_markers
+where regexp_full_match(key, 'logs/[^/]+/[0-9]{4}(0[1-9]|1[0-2])-tripfeed\\.log')
+"""
+
+MARKER_MONTHS_SQL = """
+select key,
+       case when regexp_full_match(regexp_extract(key, '[^/]*$'), '[0-9]{6}-tripfeed\\.log')
+            then cast(substr(regexp_extract(key, '[^/]*$'), 1, 6) as integer) end as ym
+from run_markers where contains(key, 'tripfeed.log')
+"""
+
+PENDING_EXPORTS_2024_SQL = f"""
+with e as (
+  select key, split_part(key, '/', 1) as area,
+         cast(substr(regexp_extract(key, '[^/]*$'), 1, 6) as integer) as ym, size, last_modified
+  from archives
+  where regexp_full_match(key, '[^/]+/2024(0[1-9]|1[0-2])-tripfeed\\.csv\\.zip')
+    and not contains(key, 'JC')
+), done as ({LEDGER_SQL})
+select e.* from e anti join done using (area, ym)
+"""
+
+PENDING_MONTHS_2024_SQL = f"""
+select distinct area, ym from ({PENDING_EXPORTS_2024_SQL})
+"""
+
+OBJECT_NAMES_2024_SQL = f"""
+select area, ym,
+       area || '/' || cast(ym as varchar) || '-tripfeed.csv.zip' as archive_key,
+       cast(ym as varchar) || '-tripfeed.csv' as member,
+       'staging/' || area || '/' || cast(ym as varchar) || '-tripfeed.csv' as staging_path,
+       'logs/' || area || '/' || cast(ym as varchar) || '-tripfeed.log' as marker_key
+from ({PENDING_MONTHS_2024_SQL})
+"""
+
+STALE_EXPORTS_SQL = """
+select a.key, split_part(a.key, '/', 1) as area,
+       cast(substr(regexp_extract(a.key, '[^/]*$'), 1, 6) as integer) as ym,
+       a.last_modified as archive_modified, m.last_modified as marker_modified
+from archives a join run_markers m
+  on m.key = 'logs/' || split_part(a.key, '/', 1) || '/'
+            || substr(regexp_extract(a.key, '[^/]*$'), 1, 6) || '-tripfeed.log'
+where regexp_full_match(a.key, '[^/]+/[0-9]{6}-tripfeed\\.csv\\.zip') and not contains(a.key, 'JC')
+  and a.last_modified > m.last_modified
+"""

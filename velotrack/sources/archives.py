@@ -202,3 +202,11 @@ def expand_members(archives: DataFrame) -> DataFrame:
     members are never inflated into lines."""
     zips = zip_objects(archives).select("key", "content")
     return zips.mapInArrow(_expand_batches, LINES_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over an ``archives`` table, year 2024.
+LISTING_SQL = "select key, size, last_modified from archives"
+
+KEY_FILTER_2024_SQL = "select key from archives where contains(key, '2024') and not contains(key, 'JC')"
+
+KEY_COUNT_2024_SQL = f"select count(*) as archive_count from ({KEY_FILTER_2024_SQL})"
