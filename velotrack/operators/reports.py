@@ -111,26 +111,36 @@ BUNDLE_COLUMNS = ["report", "date", "gender", SEC, HMS, COUNT]
 def report_bundle(trips: DataFrame) -> DataFrame:
     """The four reports in one result, tagged by report name.
 
-    One scan and one partial aggregate feed all four branches.
+    One scan feeds one partial aggregate per (date, gender); grouping sets
+    then add the per-day totals (exact sums, not rounded means), and a
+    generator turns each day row into its 'trip-count' and
+    'tripduration-avg' rows and each (date, gender) row into its
+    'trip-by-gender' and 'tripdata-full' rows.
     """
     p = day_gender_partials(trips)
-    null_gender = F.lit(None).cast("bigint").alias("gender")
-    null_sec = F.lit(None).cast("double").alias(SEC)
-    null_hms = F.lit(None).cast("string").alias(HMS)
-    null_count = F.lit(None).cast("bigint").alias(COUNT)
-    count = trip_count_report(p).select(
-        F.lit("trip-count").alias("report"), "date", null_gender, null_sec, null_hms, COUNT
+    g = p.groupingSets([["date", "gender"], ["date"]], "date", "gender").agg(
+        F.sum(COUNT).alias("n"), F.sum("duration_sum").alias("s"), F.grouping_id().alias("level")
     )
-    avg = avg_duration_report(p).select(
-        F.lit("tripduration-avg").alias("report"), "date", null_gender, SEC, HMS, null_count
+    sec, hms = _mean_columns(F.col("s"), F.col("n"))
+    null_long = F.lit(None).cast("bigint")
+    null_sec = F.lit(None).cast("double")
+    null_hms = F.lit(None).cast("string")
+
+    def row(name, gender, s, h, n):
+        return F.struct(F.lit(name).alias("report"), gender.alias("gender"), s.alias(SEC),
+                        h.alias(HMS), n.alias(COUNT))
+
+    day_rows = F.array(
+        row("trip-count", null_long, null_sec, null_hms, F.col("n")),
+        row("tripduration-avg", null_long, sec, hms, null_long),
     )
-    by_gender = trips_by_gender_report(p).select(
-        F.lit("trip-by-gender").alias("report"), "date", "gender", null_sec, null_hms, COUNT
+    gender_rows = F.array(
+        row("trip-by-gender", F.col("gender"), null_sec, null_hms, F.col("n")),
+        row("tripdata-full", F.col("gender"), sec, hms, F.col("n")),
     )
-    full = gender_summary_report(p).select(
-        F.lit("tripdata-full").alias("report"), "date", "gender", SEC, HMS, COUNT
-    )
-    return count.unionByName(avg).unionByName(by_gender).unionByName(full)
+    out = g.select("date", F.explode(F.when(F.col("level") == 1, day_rows).otherwise(gender_rows)).alias("r"))
+    return out.select(F.col("r.report").alias("report"), "date", "r.gender", f"r.{SEC}", f"r.{HMS}",
+                      f"r.{COUNT}")
 
 
 def report_invariants(trips: DataFrame) -> DataFrame:
