@@ -36,15 +36,29 @@ def positional_records(lines: DataFrame, source: str = "path") -> DataFrame:
     text = lines.select(source, "line_no", strip_one_cr(F.col("line")).alias("text")).filter(
         (F.col("line_no") > 1) & (F.col("text") != "")
     )
-    split = text.select(source, "line_no", split_csv_line(F.col("text")).alias("fields"))
+    return record_fields(text, "text", [source, "line_no"])
+
+
+def record_fields(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """Split the CSV record in column ``text`` into n_fields and the fifteen
+    positional text fields, keeping the columns in ``keep``."""
+    split = df.select(*keep, split_csv_line(F.col(text)).alias("fields"))
     return split.select(
-        source,
-        "line_no",
+        *keep,
         F.size("fields").alias("n_fields"),
         *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(TRIP_COLUMNS)],
     )
 
 
+def reject_column() -> Column:
+    """First converted column whose text does not convert, else null."""
+    return first_failure_of({n: _convert(n) for n in CONVERTED_COLUMNS})
+
+
+def first_failure_of(converted: dict) -> Column:
+    return F.coalesce(*[F.when(c.isNull(), F.lit(n)) for n, c in converted.items()])
+
+
 def _convert(name: str) -> Column:
     c = F.col(name)
     if name in UINT_COLUMNS:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.functions.convert import year_month
+from velotrack.functions.convert import parse_time, year_month
 from velotrack.functions.csvfields import strip_one_cr
 from velotrack.functions.names import basename, leading_month
 from velotrack.operators import ingest
@@ -44,64 +44,71 @@ def _export_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("key").endswith(".zip") & basename(F.col("key")).rlike(r"^[0-9]{6}"))
 
 
+def judged_texts(lines: DataFrame) -> DataFrame:
+    """Lines of each export grouped by text, each distinct record judged once.
+
+    Columns: key, empty (line empty after one CR is removed), record (a data
+    line that is not empty), c (lines in the group), reject_column (null
+    for valid records and for non-records) and the converted start time.
+    A verdict depends on the text only, so exact repeats cost a count, not a
+    parse, and every export appears because its header line is kept.
+    """
+    text = strip_one_cr(F.col("line"))
+    is_record = (F.col("line_no") > 1) & (text != "")
+    grouped = _export_lines(lines).select(
+        "key", (text == "").alias("empty"), F.when(is_record, text).alias("text")
+    ).groupBy("key", "empty", "text").agg(F.count(F.lit(1)).alias("c"))
+    shaped = grouped.withColumn("record", F.col("text").isNotNull()).withColumn(
+        "line", F.coalesce("text", F.lit(""))
+    )
+    fields = ingest.record_fields(shaped, "line", ["key", "empty", "record", "c"])
+    return fields.select(
+        "key", "empty", "record", "c",
+        F.when(F.col("record"), ingest.reject_column()).alias("reject_column"),
+        parse_time(F.col("starttime")).alias("starttime"),
+    )
+
+
 def late_rows(lines: DataFrame) -> DataFrame:
     """Per export: valid rows starting inside, before and after its month."""
-    lines = _export_lines(lines)
-    keys = lines.select("key").distinct()
-    valid = ingest.valid_rows(ingest.positional_records(lines, "key"), "key")
+    judged = judged_texts(lines)
     ym = leading_month(basename(F.col("key")))
     row_ym = year_month(F.col("starttime"))
-    counts = valid.groupBy("key").agg(
-        F.count(F.lit(1)).alias("valid_rows"),
-        F.count(F.when(row_ym == ym, 1)).alias("in_month"),
-        F.count(F.when(row_ym < ym, 1)).alias("earlier"),
-        F.count(F.when(row_ym > ym, 1)).alias("later"),
-    )
-    out = keys.join(counts, "key", "left")
-    return out.select(
-        "key", ym.alias("ym"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["valid_rows", "in_month", "earlier", "later"]],
-    )
+    valid = F.col("record") & F.col("reject_column").isNull()
+
+    def total(cond):
+        return F.sum(F.when(cond, F.col("c")).otherwise(0)).cast("bigint")
+
+    return judged.groupBy("key").agg(
+        total(valid).alias("valid_rows"),
+        total(valid & (row_ym == ym)).alias("in_month"),
+        total(valid & (row_ym < ym)).alias("earlier"),
+        total(valid & (row_ym > ym)).alias("later"),
+    ).select("key", ym.alias("ym"), "valid_rows", "in_month", "earlier", "later")
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per export: lines, empty lines, records, valid, rejected, repeats."""
-    lines = _export_lines(lines)
-    per_line = lines.groupBy("key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(strip_one_cr(F.col("line")) == "", 1)).alias("empty_lines"),
-    )
-    records = ingest.positional_records(lines, "key")
-    verdicts = ingest.row_verdicts(records, "key").groupBy("key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
-        F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
-    )
-    texts = lines.filter(F.col("line_no") > 1).select(
-        "key", strip_one_cr(F.col("line")).alias("text")
-    ).filter(F.col("text") != "")
-    distinct_texts = texts.groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"))
-    repeats = distinct_texts.groupBy("key").agg(
-        F.sum(F.col("n") - 1).cast("bigint").alias("repeated_records")
-    )
-    out = per_line.join(verdicts, "key", "left").join(repeats, "key", "left")
-    return out.select(
-        "key", "lines", "empty_lines",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["records", "valid_rows", "rejected_rows", "repeated_records"]],
+    judged = judged_texts(lines)
+    rec = F.col("record")
+
+    def total(value, cond):
+        return F.sum(F.when(cond, value).otherwise(0)).cast("bigint")
+
+    return judged.groupBy("key").agg(
+        F.sum("c").cast("bigint").alias("lines"),
+        total(F.col("c"), F.col("empty")).alias("empty_lines"),
+        total(F.col("c"), rec).alias("records"),
+        total(F.col("c"), rec & F.col("reject_column").isNull()).alias("valid_rows"),
+        total(F.col("c"), rec & F.col("reject_column").isNotNull()).alias("rejected_rows"),
+        total(F.col("c") - 1, rec).alias("repeated_records"),
     )
 
 
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Per export and failing column, the number of rejected records."""
-    lines = _export_lines(lines)
-    verdicts = ingest.row_verdicts(ingest.positional_records(lines, "key"), "key")
-    return (
-        verdicts.filter(~F.col("valid"))
-        .groupBy("key", "reject_column")
-        .agg(F.count(F.lit(1)).alias("rejected"))
-    )
+    judged = judged_texts(lines).filter(F.col("reject_column").isNotNull())
+    return judged.groupBy("key", "reject_column").agg(F.sum("c").cast("bigint").alias("rejected"))
 
 
 # Reference SQL (DuckDB dialect) over a ``trips`` table.

@@ -111,13 +111,27 @@ def zip_objects(archives: DataFrame) -> DataFrame:
     return archives.filter(F.col("key").endswith(".zip"))
 
 
+def spread(zips: DataFrame) -> DataFrame:
+    """Give every core some archives to inflate.
+
+    A bucket table stored in few files reads as few splits, which would
+    leave the CPU-bound inflate to one task; those are hash partitioned by
+    key over the default parallelism.  Tables read as many splits already
+    spread the work and are left as they are (no shuffle of content).
+    """
+    cores = zips.sparkSession.sparkContext.defaultParallelism
+    if zips.rdd.getNumPartitions() >= cores:
+        return zips
+    return zips.repartition(cores, "key")
+
+
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """(key, readable, content_bytes, entries) for every '.zip' object.
 
     ``readable`` is true when the bytes form a complete ZIP whose members all
     inflate with a correct checksum; ``entries`` lists members and sizes.
     """
-    zips = zip_objects(archives).select("key", "content")
+    zips = spread(zip_objects(archives).select("key", "content"))
     return zips.mapInArrow(_inspect_batches, INSPECTION_SCHEMA)
 
 
@@ -177,15 +191,23 @@ def _lines_batch(keys, nos, lines) -> pa.RecordBatch:
                                       schema=_LINES_ARROW)
 
 
-def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _member_names(data: bytes) -> list[tuple[str, int]]:
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        return [(i.filename, i.file_size) for i in zf.infolist()]
+
+
+def _expand_batches(batches: Iterator[pa.RecordBatch], verified: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column("key").to_pylist()
         contents = batch.column("content")
         for i, key in enumerate(keys):
             data = contents[i].as_py()
-            ok, entries = _check_zip(data)
-            if not ok:
-                continue
+            if verified:
+                entries = _member_names(data)
+            else:
+                ok, entries = _check_zip(data)
+                if not ok:
+                    continue
             wanted = key.rsplit("/", 1)[-1]
             wanted = wanted[:-4] if wanted.endswith(".zip") else wanted
             names = [m for m, _ in entries if m == wanted and not m.startswith("__")]
@@ -195,13 +217,23 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield from _line_batches(key, io.BufferedReader(member, 1 << 20))
 
 
-def expand_members(archives: DataFrame) -> DataFrame:
+def _expand_verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _expand_batches(batches, verified=True)
+
+
+def expand_members(archives: DataFrame, verified: bool = False) -> DataFrame:
     """Physical lines (key, line_no, line) of the kept member of every
     readable ZIP.  Lines are split on LF only; a CR or byte-order mark stays
     in the text; the empty text after a final LF is not a line.  Junk
-    members are never inflated into lines."""
-    zips = zip_objects(archives).select("key", "content")
-    return zips.mapInArrow(_expand_batches, LINES_SCHEMA)
+    members are never inflated into lines.
+
+    With ``verified`` the caller has already checked every archive (as the
+    backfill does before writing anything), so the CRC pass over all members
+    is skipped; a corrupt archive then fails the task instead of being
+    skipped.
+    """
+    zips = spread(zip_objects(archives).select("key", "content"))
+    return zips.mapInArrow(_expand_verified if verified else _expand_batches, LINES_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) over an ``archives`` table, year 2024.
