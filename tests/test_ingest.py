@@ -123,6 +123,13 @@ def test_number_and_time_rules(spark):
     ).first()
     assert tuple(r) == (42, 4294967295, None, 1000.0, -0.5, None,
                         dt.datetime(2024, 2, 29, 23, 59, 59), None, None, None)
+    edge = spark.createDataFrame(
+        [("2024-01-01 10:00:60.1",), ("2024-01-01 24:00:00.1",), ("2024-1-5 3:4:5.1",),
+         ("2024-13-01 10:00:00.1",), (" 2024-01-01 10:00:00.1",)],
+        "t string",
+    )
+    got = [r[0] for r in edge.select(parse_time(F.col("t"))).collect()]
+    assert got == [None, None, dt.datetime(2024, 1, 5, 3, 4, 5), None, None]
 
 
 def test_valid_plus_rejected_is_all_records(spark, data_dir):

@@ -19,30 +19,30 @@ _TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]
 
 
 def parse_uint32(text: Column) -> Column:
-    """Integer 0..4294967295 as bigint, else null."""
-    digits = F.regexp_extract(text, _UINT, 1)
-    value = digits.try_cast("bigint")
-    ok = text.rlike(_UINT) & value.isNotNull() & (value <= F.lit(UINT32_MAX))
-    return F.when(ok, value)
+    """Integer 0..4294967295 as bigint, else null.
+
+    The pattern admits only digits with an optional '+' and surrounding
+    white space, which ``try_cast`` reads the same way; overflow gives null.
+    """
+    value = text.try_cast("bigint")
+    return F.when(text.rlike(_UINT) & (value <= F.lit(UINT32_MAX)), value)
 
 
 def parse_float(text: Column) -> Column:
-    """Decimal number as double, else null (no NaN or infinity words)."""
-    return F.when(text.rlike(_FLOAT), F.regexp_extract(text, _FLOAT, 1).try_cast("double"))
+    """Decimal number as double, else null (no NaN or infinity words, no
+    type suffixes: the pattern admits plain decimal notation only)."""
+    return F.when(text.rlike(_FLOAT), text.try_cast("double"))
 
 
 def parse_time(text: Column) -> Column:
     """Zone-less timestamp truncated to the second, else null.
 
-    The parts are assembled with ``try_make_timestamp_ntz`` so impossible
-    dates such as 30 February give null, and no session time zone or
-    daylight-saving gap can move the wall-clock value.
+    The pattern fixes the shape; the fraction is cut off and the rest cast
+    to ``timestamp_ntz``, which gives null for impossible dates and times
+    such as 30 February or hour 24.  No session time zone or daylight-saving
+    gap can move the wall-clock value.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME, i).cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(text.rlike(_TIME) & (part(6) < 60), made)
+    return F.when(text.rlike(_TIME), F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
 
 
 def year_month(ts: Column) -> Column:
