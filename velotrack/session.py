@@ -3,8 +3,10 @@
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (a distributed file system path on a cluster), one
 fresh sub-folder per run unless the caller passes an explicit location.
+A folder set at run time with ``SparkContext.setCheckpointDir`` (the
+setting itself cannot change once the session runs) is used the same way.
 Nothing here falls back to a machine-local temporary folder: a session
-without ``spark.checkpoint.dir`` must be given one by whoever builds it.
+without either must be given one by whoever builds it.
 """
 
 import uuid
@@ -14,7 +16,7 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job output"
