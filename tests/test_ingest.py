@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from velotrack.operators import ingest, reports
@@ -137,3 +138,19 @@ def test_valid_plus_rejected_is_all_records(spark, data_dir):
     recs = ingest.positional_records(staged)
     total = recs.count()
     assert ingest.valid_rows(recs).count() + ingest.rejected_rows(recs).count() == total
+
+
+@pytest.mark.parametrize("startdate", ["2024-03-15", "2023-12-01", "2024-02-29", "2030-01-01"])
+def test_month_filter_sql_equals_dataframe_filter(spark, data_dir, startdate):
+    trips = spark.read.parquet(str(data_dir / "odd" / "trips.parquet"))
+    by_sql = reports.month_filter_sql(trips, startdate)
+    by_df = reports.month_filter(trips, startdate)
+    assert by_sql.exceptAll(by_df).count() == 0 and by_df.exceptAll(by_sql).count() == 0
+    plan = by_sql._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(starttime" in plan and "LessThan(starttime" in plan
+
+
+def test_month_filter_sql_rejects_bad_parameter(spark, data_dir):
+    trips = spark.read.parquet(str(data_dir / "odd" / "trips.parquet"))
+    with pytest.raises(ValueError):
+        reports.month_filter_sql(trips, "March 2024")

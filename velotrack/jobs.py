@@ -62,8 +62,9 @@ def month_filter(spark: SparkSession, data_dir: str, startdate: str = DEFAULT_ST
 def parameterized_month_report(
     spark: SparkSession, data_dir: str, startdate: str = DEFAULT_STARTDATE
 ) -> DataFrame:
-    """The flagship report for the month of ``startdate`` only."""
-    return reports.daily_gender_summary(reports.month_filter(read_trips(spark, data_dir), startdate))
+    """The flagship report for the month of ``startdate`` only; the month is
+    selected by SQL with ``startdate`` bound as a parameter."""
+    return reports.daily_gender_summary(reports.month_filter_sql(read_trips(spark, data_dir), startdate))
 
 
 def report_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:

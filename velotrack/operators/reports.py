@@ -47,6 +47,25 @@ def month_filter(trips: DataFrame, startdate: str) -> DataFrame:
     return trips.filter(in_month(F.col("starttime"), startdate))
 
 
+# Trips that start in the calendar month of the :startdate parameter
+# ('YYYY-MM-DD', only year and month count), for ``spark.sql`` with the trip
+# DataFrame bound as {trips}.  The bounds fold to constants, so they reach
+# the Parquet scan as pushed filters.
+MONTH_TRIPS_SPARK_SQL = """
+SELECT * FROM {trips}
+WHERE starttime >= make_timestamp_ntz(year(to_date(:startdate)), month(to_date(:startdate)), 1, 0, 0, 0)
+  AND starttime < make_timestamp_ntz(year(to_date(:startdate)), month(to_date(:startdate)), 1, 0, 0, 0)
+                  + INTERVAL 1 MONTH
+"""
+
+
+def month_filter_sql(trips: DataFrame, startdate: str) -> DataFrame:
+    """``month_filter`` as parameterized Spark SQL: the month is bound as a
+    named parameter, never pasted into the query text."""
+    month_bounds(startdate)
+    return trips.sparkSession.sql(MONTH_TRIPS_SPARK_SQL, args={"startdate": startdate}, trips=trips)
+
+
 def day_gender_partials(trips: DataFrame) -> DataFrame:
     """(date, gender, trip_on_days, duration_sum) per start date and gender."""
     return (
