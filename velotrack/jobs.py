@@ -170,20 +170,23 @@ def stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads, staging, exports and markers --------------------------------------
 
-def _warehouse(spark: SparkSession, job: str, data_dir: str, seed: bool = True) -> Warehouse:
-    wh = Warehouse(run_folder(spark, job))
+def _warehouse(spark: SparkSession, job: str, data_dir: str, seed: bool = True,
+               table: str | None = None) -> Warehouse:
+    wh = Warehouse(run_folder(spark, job), table)
     if seed:
         backfill.seed_markers(spark, wh, read_table(spark, data_dir, "run_markers"))
     return wh
 
 
-def monthly_backfill(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+def monthly_backfill(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
+                     table: str | None = None) -> DataFrame:
     """Load every pending export of the year, export its reports, mark it done.
 
     Returns the trip table after the run: stored trips (src_key null) plus
-    the valid rows of every loaded export (src_key its archive key).
+    the valid rows of every loaded export (src_key its archive key).  With
+    ``table`` ('database.name') the loaded rows are also a catalog table.
     """
-    wh = _warehouse(spark, "monthly_backfill", data_dir)
+    wh = _warehouse(spark, "monthly_backfill", data_dir, table=table)
     legacy = read_trips(spark, data_dir)
     backfill.run_backfill(spark, wh, read_table(spark, data_dir, "archives"), legacy, year)
     return backfill.trip_table(spark, wh, legacy)
