@@ -20,6 +20,9 @@ CASES = {
     "station_daily_departures": (jobs.station_daily_departures, stations.DAILY_DEPARTURES_SQL),
     "station_net_flow": (jobs.station_net_flow, stations.NET_FLOW_SQL),
     "station_rank_by_month": (jobs.station_rank_by_month, stations.RANK_BY_MONTH_SQL),
+    "station_dimension_latest": (jobs.station_dimension_latest, stations.STATION_DIMENSION_SQL),
+    "station_name_history": (jobs.station_name_history, stations.NAME_HISTORY_SQL),
+    "trip_distance_stats": (jobs.trip_distance_stats, trends.TRIP_DISTANCE_SQL),
     "bike_daily_utilization": (jobs.bike_daily_utilization, trends.BIKE_DAILY_UTILIZATION_SQL),
     "long_trip_outliers": (jobs.long_trip_outliers, quality.LONG_TRIP_OUTLIERS_SQL),
     "duplicate_trip_audit": (jobs.duplicate_trip_audit, quality.DUPLICATE_ROWS_SQL),

@@ -110,17 +110,19 @@ def name_history(trips: DataFrame) -> DataFrame:
     small name map is joined back, so Python never sees a trip row.
     """
     names = _clean_names(trips)
-    s_map = names.select(F.col("raw").alias("start_station_name"), F.col("clean").alias("s_clean"))
-    e_map = names.select(F.col("raw").alias("end_station_name"), F.col("clean").alias("e_clean"))
+    s_map = names.select(F.col("raw").alias("s_raw"), F.col("clean").alias("s_clean"))
+    e_map = names.select(F.col("raw").alias("e_raw"), F.col("clean").alias("e_clean"))
+    # Null-safe keys: a row without a name keeps its place as a null name.
     rows = (
         trips.select("start_station_id", "start_station_name", "end_station_id",
                      "end_station_name", "starttime")
-        .join(s_map, "start_station_name")
-        .join(e_map, "end_station_name")
+        .join(s_map, F.col("start_station_name").eqNullSafe(F.col("s_raw")))
+        .join(e_map, F.col("end_station_name").eqNullSafe(F.col("e_raw")))
     )
     start = rows.select(F.col("start_station_id").alias("station_id"),
                         F.col("s_clean").alias("station_name"), "starttime", F.lit(1).alias("w"))
-    same = (F.col("start_station_id") == F.col("end_station_id")) & (F.col("s_clean") == F.col("e_clean"))
+    same = F.col("start_station_id").eqNullSafe(F.col("end_station_id")) & F.col("s_clean").eqNullSafe(
+        F.col("e_clean"))
     end = rows.select(F.col("end_station_id").alias("station_id"),
                       F.col("e_clean").alias("station_name"), "starttime",
                       F.when(same, 0).otherwise(1).alias("w"))
@@ -156,3 +158,51 @@ from (select cast(year(starttime) * 100 + month(starttime) as integer) as ym,
              start_station_id as station_id, count(*) as departures
       from trips group by 1, 2)
 """
+
+STATION_DIMENSION_SQL = """
+with sides as (
+  select start_station_id as station_id, start_station_name as station_name,
+         start_station_lat as lat, start_station_lon as lon, starttime from trips
+  union all
+  select end_station_id, end_station_name, end_station_lat, end_station_lon, starttime from trips
+),
+latest as (
+  select station_id, station_name, lat, lon,
+         row_number() over (partition by station_id
+                            order by starttime desc, station_name, lat, lon) as rn
+  from sides
+),
+span as (
+  select station_id, min(starttime) as first_seen, max(starttime) as last_seen
+  from sides group by station_id
+),
+uses as (
+  select station_id, count(*) as trips from (
+    select start_station_id as station_id from trips
+    union all
+    select end_station_id from trips where end_station_id is distinct from start_station_id
+  ) group by station_id
+)
+select l.station_id, l.station_name, l.lat, l.lon, s.first_seen, s.last_seen, u.trips
+from latest l join span s on l.station_id is not distinct from s.station_id
+join uses u on l.station_id is not distinct from u.station_id
+where l.rn = 1
+"""
+
+NAME_HISTORY_SQL = """
+with cleaned as (
+  select start_station_id as sid, regexp_replace(nfc_normalize(start_station_name), '^\\s+|\\s+$', '', 'g') as sname,
+         end_station_id as eid, regexp_replace(nfc_normalize(end_station_name), '^\\s+|\\s+$', '', 'g') as ename,
+         starttime
+  from trips
+),
+sides as (
+  select sid as station_id, sname as station_name, starttime from cleaned
+  union all
+  select eid, ename, starttime from cleaned
+  where not (sid is not distinct from eid and sname is not distinct from ename)
+)
+select station_id, station_name, min(starttime) as first_seen, max(starttime) as last_seen,
+       count(*) as rows
+from sides group by station_id, station_name
+"""

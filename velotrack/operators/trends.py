@@ -242,3 +242,20 @@ BIKE_DAILY_UTILIZATION_SQL = """
 select cast(starttime as date) as date, bike_id, count(*) as trips, sum(tripduration) as ride_seconds
 from trips group by 1, 2
 """
+
+TRIP_DISTANCE_SQL = """
+with d as (
+  select cast(year(starttime) * 100 + month(starttime) as integer) as ym, tripduration,
+         start_station_lat <> 0.0 and start_station_lon <> 0.0
+           and end_station_lat <> 0.0 and end_station_lon <> 0.0 as measured,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(end_station_lat) - radians(start_station_lat)) / 2), 2)
+           + cos(radians(start_station_lat)) * cos(radians(end_station_lat))
+             * pow(sin((radians(end_station_lon) - radians(start_station_lon)) / 2), 2)))) as km
+  from trips
+)
+select ym, count(*) as trips, count(*) filter (where measured) as measured,
+       avg(km) filter (where measured) as mean_km, max(km) filter (where measured) as max_km,
+       avg(km / (tripduration / 3600.0)) filter (where measured and tripduration > 0) as mean_kmh
+from d group by ym
+"""
