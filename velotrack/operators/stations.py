@@ -94,42 +94,51 @@ def dimension_latest(trips: DataFrame) -> DataFrame:
 
 
 def _clean_names(trips: DataFrame) -> DataFrame:
-    """Map of every distinct raw station name to its cleaned form."""
-    raw = (
-        trips.select(F.col("start_station_name").alias("raw"))
-        .unionByName(trips.select(F.col("end_station_name").alias("raw")))
-        .distinct()
-    )
+    """Map (raw, clean) of every distinct raw station name, from one scan of
+    the two name columns with a map-side distinct."""
+    raw = trips.select(
+        F.explode(F.array("start_station_name", "end_station_name")).alias("raw")
+    ).distinct()
     return raw.select("raw", nfc_strip(F.col("raw")).alias("clean"))
 
 
 def name_history(trips: DataFrame) -> DataFrame:
     """Every cleaned spelling per station id with first/last use and rows.
 
-    Cleaning (NFC plus trimming) runs on the distinct raw names only; the
-    small name map is joined back, so Python never sees a trip row.
+    Trips are first reduced to one row per distinct (start id, start name,
+    end id, end name) with first/last start time and row count; that
+    aggregate combines map-side, so a hot route is already one row per task
+    when it is shuffled.  Each pair gives two sides, which meet the name map
+    (NFC plus trimming, computed on distinct raw names only, so Python never
+    sees a trip row) in one broadcast join.  The two sides of a pair that
+    name the same station with the same cleaned name count once: they are
+    grouped per pair, which the pair aggregate's partitioning already
+    satisfies, so that step adds no shuffle.
     """
-    names = _clean_names(trips)
-    s_map = names.select(F.col("raw").alias("s_raw"), F.col("clean").alias("s_clean"))
-    e_map = names.select(F.col("raw").alias("e_raw"), F.col("clean").alias("e_clean"))
-    # Null-safe keys: a row without a name keeps its place as a null name.
-    rows = (
-        trips.select("start_station_id", "start_station_name", "end_station_id",
-                     "end_station_name", "starttime")
-        .join(s_map, F.col("start_station_name").eqNullSafe(F.col("s_raw")))
-        .join(e_map, F.col("end_station_name").eqNullSafe(F.col("e_raw")))
-    )
-    start = rows.select(F.col("start_station_id").alias("station_id"),
-                        F.col("s_clean").alias("station_name"), "starttime", F.lit(1).alias("w"))
-    same = F.col("start_station_id").eqNullSafe(F.col("end_station_id")) & F.col("s_clean").eqNullSafe(
-        F.col("e_clean"))
-    end = rows.select(F.col("end_station_id").alias("station_id"),
-                      F.col("e_clean").alias("station_name"), "starttime",
-                      F.when(same, 0).otherwise(1).alias("w"))
-    return start.unionByName(end).groupBy("station_id", "station_name").agg(
+    pair_key = ["start_station_id", "start_station_name", "end_station_id", "end_station_name"]
+    pairs = trips.groupBy(*pair_key).agg(
         F.min("starttime").alias("first_seen"),
         F.max("starttime").alias("last_seen"),
-        F.sum("w").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    side = F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_station_name").alias("raw")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("end_station_name").alias("raw")),
+    ))
+    sides = pairs.select(*pair_key, "first_seen", "last_seen", "n", side.alias("side"))
+    names = _clean_names(trips)
+    # Null-safe key: a side without a name keeps its place as a null name.
+    named = sides.join(names, F.col("side.raw").eqNullSafe(names["raw"]))
+    per_pair = named.groupBy(*pair_key, F.col("side.station_id").alias("station_id"),
+                             F.col("clean").alias("station_name")).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("n").alias("n"),
+    )
+    return per_pair.groupBy("station_id", "station_name").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n").cast("bigint").alias("rows"),
     )
 
 
