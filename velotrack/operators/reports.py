@@ -167,28 +167,32 @@ def report_invariants(trips: DataFrame) -> DataFrame:
 
     Day totals from the by-gender and full reports must equal the day count,
     and the count-weighted mean of the rounded per-gender means must be
-    within one second of the day's rounded mean.
+    within one second of the day's rounded mean.  The four reports come from
+    the one-scan bundle and are pivoted per date by one aggregate.
     """
-    p = day_gender_partials(trips)
-    full = gender_summary_report(p)
-    day = avg_duration_report(p).join(trip_count_report(p), "date")
-    per_day = full.groupBy("date").agg(
-        F.sum(COUNT).alias("full_sum"),
-        (F.sum(F.col(SEC) * F.col(COUNT)) / F.sum(COUNT)).alias("weighted_gender_avg"),
+    b = report_bundle(trips)
+
+    def of(report: str, value: Column) -> Column:
+        return F.when(F.col("report") == report, value)
+
+    per_day = b.groupBy("date").agg(
+        F.sum(of("trip-count", F.col(COUNT))).alias("trips"),
+        F.sum(of("trip-by-gender", F.col(COUNT))).alias("gender_sum"),
+        F.sum(of("tripdata-full", F.col(COUNT))).alias("full_sum"),
+        F.max(of("tripduration-avg", F.col(SEC))).alias("avg_sec"),
+        F.sum(of("tripdata-full", F.col(SEC) * F.col(COUNT))).alias("weighted"),
     )
-    gender_sum = trips_by_gender_report(p).groupBy("date").agg(F.sum(COUNT).alias("gender_sum"))
-    out = day.join(gender_sum, "date").join(per_day, "date")
-    return out.select(
+    return per_day.select(
         "date",
-        F.col(COUNT).alias("trips"),
+        "trips",
         "gender_sum",
         "full_sum",
-        F.col(SEC).alias("avg_sec"),
-        "weighted_gender_avg",
+        "avg_sec",
+        (F.col("weighted") / F.col("full_sum")).alias("weighted_gender_avg"),
         (
-            (F.col(COUNT) == F.col("gender_sum"))
-            & (F.col(COUNT) == F.col("full_sum"))
-            & (F.abs(F.col(SEC) - F.col("weighted_gender_avg")) <= 1)
+            (F.col("trips") == F.col("gender_sum"))
+            & (F.col("trips") == F.col("full_sum"))
+            & (F.abs(F.col("avg_sec") - F.col("weighted") / F.col("full_sum")) <= 1)
         ).alias("consistent"),
     ).orderBy("date")
 
