@@ -56,6 +56,7 @@ def age_bands(trips: DataFrame) -> DataFrame:
 def rolling_7day(trips: DataFrame) -> DataFrame:
     """Daily trips and the total of the seven calendar days ending that day."""
     daily = _daily_counts(trips)
+    # One row per day, so one ordered window over them is small.
     w = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return daily.withColumn("trips_7d", F.sum("trips").over(w).cast("bigint"))
 
@@ -67,8 +68,13 @@ def _previous_month(ym: F.Column) -> F.Column:
 def month_over_month(trips: DataFrame) -> DataFrame:
     """Monthly trips against the previous calendar month."""
     m = _monthly_counts(trips)
-    prev = m.select(F.col("ym").alias("prev_ym"), F.col("trips").alias("prev_trips"))
-    out = m.join(prev, _previous_month(m["ym"]) == prev["prev_ym"], "left")
+    # One row per month, so one ordered window over them is small; the
+    # preceding row counts only when it is the previous calendar month.
+    before = F.lag(F.struct("ym", "trips")).over(Window.orderBy("ym"))
+    out = m.select(
+        "ym", "trips",
+        F.when(before["ym"] == _previous_month(F.col("ym")), before["trips"]).alias("prev_trips"),
+    )
     return out.select(
         "ym", "trips", "prev_trips",
         (F.col("trips") / F.col("prev_trips") - 1).alias("growth"),
@@ -81,10 +87,15 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
         F.to_date("starttime").alias("date"), F.hour("starttime").alias("hour")
     ).agg(F.count(F.lit(1)).alias("n"))
     day_type = F.when(F.dayofweek("date").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
-    typed = by_day_hour.withColumn("day_type", day_type)
-    days = typed.groupBy("day_type").agg(F.countDistinct("date").alias("days"))
-    hours = typed.groupBy("day_type", "hour").agg(F.sum("n").cast("bigint").alias("trips"))
-    return hours.join(days, "day_type").select(
+    # (date, hour) counts are at most 24 rows per calendar day, so a window
+    # per day type over them counts its active dates without a second scan.
+    typed = by_day_hour.withColumn("day_type", day_type).withColumn(
+        "days", F.size(F.collect_set("date").over(Window.partitionBy("day_type")))
+    )
+    hours = typed.groupBy("day_type", "hour").agg(
+        F.sum("n").cast("bigint").alias("trips"), F.first("days").alias("days")
+    )
+    return hours.select(
         "day_type", F.col("hour").cast("int").alias("hour"), "trips",
         (F.col("trips") / F.col("days")).alias("per_day"),
     )
