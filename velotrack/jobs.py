@@ -515,17 +515,12 @@ def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEF
 
 # External database ------------------------------------------------------------------
 
-# In-process embedded database bundled with Spark: no server, no port.
-EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
-def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str, driver: str,
+                   table: str = "TRIPS") -> DataFrame:
     """Write the trips to a SQL database and read daily counts back from it.
 
-    Uses an in-memory embedded database that lives inside the Spark JVM; a
-    deployment passes its own URL and driver to ``velotrack.sources.jdbc``.
+    ``url`` and ``driver`` name a database the deployment runs; the job
+    opens none of its own.
     """
-    name = run_folder(spark, "jdbc").rsplit("/", 1)[-1]
-    url = f"jdbc:derby:memory:velotrack_{name};create=true"
-    jdbc.write_trips(read_trips(spark, data_dir), url, "TRIPS", EMBEDDED_DRIVER)
-    return jdbc.daily_counts_from_db(spark, url, "TRIPS", EMBEDDED_DRIVER).orderBy("date")
+    jdbc.write_trips(read_trips(spark, data_dir), url, table, driver)
+    return jdbc.daily_counts_from_db(spark, url, table, driver).orderBy("date")
