@@ -85,6 +85,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         F.lit(1.0 / n).alias("rank"),
     ).checkpoint()
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))).first()[0]
+    cached = None
     for i in range(max_rounds):
         flow = edges.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("station_id")
@@ -100,7 +101,9 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("d"),
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
         ).first()
-        ranks.unpersist()
+        if cached is not None:
+            cached.unpersist()
+        cached = nxt
         ranks = nxt.drop("old")
         dangling = stats["d"]
         if stats["delta"] < tol:
