@@ -100,6 +100,7 @@ def demand_forecast(trips: DataFrame, month_start: str = "2024-06-01", weeks: in
     history = daily.filter(F.col("date") < start)
     recent = history.filter(F.col("date") >= F.date_sub(start, 7 * weeks))
     level = recent.agg(F.avg("trips")).first()[0]
+    # At most seven weekday rows, so one window over all of them is cheap.
     overall = Window.partitionBy()
     weekday = (
         history.groupBy(F.dayofweek("date").alias("dow"))

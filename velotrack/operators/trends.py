@@ -88,9 +88,13 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
     day_type = F.when(F.dayofweek("date").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
     # (date, hour) counts are at most 24 rows per calendar day, so a window
-    # per day type over them counts its active dates without a second scan.
-    typed = by_day_hour.withColumn("day_type", day_type).withColumn(
-        "days", F.size(F.collect_set("date").over(Window.partitionBy("day_type")))
+    # per day type over them counts its active dates without a second scan:
+    # the dense rank of the last date is the number of distinct dates.
+    per_type = Window.partitionBy("day_type")
+    typed = (
+        by_day_hour.withColumn("day_type", day_type)
+        .withColumn("day_no", F.dense_rank().over(per_type.orderBy("date")))
+        .withColumn("days", F.max("day_no").over(per_type))
     )
     hours = typed.groupBy("day_type", "hour").agg(
         F.sum("n").cast("bigint").alias("trips"), F.first("days").alias("days")
