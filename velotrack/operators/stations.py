@@ -110,7 +110,8 @@ def name_history(trips: DataFrame) -> DataFrame:
     aggregate combines map-side, so a hot route is already one row per task
     when it is shuffled.  Each pair gives two sides, which meet the name map
     (NFC plus trimming, computed on distinct raw names only, so Python never
-    sees a trip row) in one broadcast join.  The two sides of a pair that
+    sees a trip row) in one join, which AQE broadcasts when the measured
+    name map is small and shuffles otherwise.  The two sides of a pair that
     name the same station with the same cleaned name count once: they are
     grouped per pair, which the pair aggregate's partitioning already
     satisfies, so that step adds no shuffle.
