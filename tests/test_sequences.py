@@ -80,3 +80,21 @@ def test_sessions_match_scan(spark, many_partitions):
     rows = made_up_trips()
     got = sorted(tuple(r) for r in sequences.usage_sessions(spark.createDataFrame(rows, TRIP_SCHEMA)).collect())
     assert got == brute_sessions(rows)
+
+
+def test_one_session_across_all_partitions(spark, many_partitions):
+    """A bike ridden every five minutes for days is one session that crosses
+    every partition boundary; a second bike has a session break per day."""
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(2000):
+        start = base + dt.timedelta(minutes=5 * i)
+        rows.append((120, start, start + dt.timedelta(seconds=120), 1, "S", 40.0, -74.0, 2, "E",
+                     40.1, -74.1, 9, "Subscriber", "1990", 2))
+    for day in range(5):
+        start = base + dt.timedelta(days=day, hours=3)
+        rows.append((60, start, start + dt.timedelta(seconds=60), 3, "S", 40.0, -74.0, 4, "E",
+                     40.1, -74.1, 10, "Customer", "2000", 0))
+    got = sorted(tuple(r) for r in sequences.usage_sessions(spark.createDataFrame(rows, TRIP_SCHEMA)).collect())
+    assert got == brute_sessions(rows)
+    assert [r[3] for r in got if r[0] == 9] == [2000]

@@ -236,14 +236,21 @@ def usage_sessions(trips: DataFrame) -> DataFrame:
     pieces = runs.mapInPandas(_session_scan(_carry_in(summary)), PIECE_SCHEMA)
     known = pieces.filter(F.col("session_start").isNotNull())
     # A piece at the head of a partition continues the bike's latest session
-    # started in an earlier partition.
-    cont = pieces.filter(F.col("session_start").isNull())
-    starts = known.groupBy("bike_id", "pid").agg(F.max("session_start").alias("s"))
+    # started in an earlier partition: a running maximum over one row per
+    # (bike, partition) with a start, where a continuing piece sorts before
+    # its own partition's starts.  A bike contributes at most a few rows per
+    # partition it spans, so no pairs of partitions are formed.
+    cont = pieces.filter(F.col("session_start").isNull()).select(
+        "bike_id", "pid", F.lit(0).alias("k"), "session_end", "trips"
+    )
+    starts = known.groupBy("bike_id", "pid").agg(F.max("session_start").alias("s")).select(
+        "bike_id", "pid", F.lit(1).alias("k"), "s"
+    )
+    earlier = Window.partitionBy("bike_id").orderBy("pid", "k").rowsBetween(Window.unboundedPreceding, -1)
     resolved = (
-        cont.alias("c")
-        .join(starts.alias("s"), (F.col("c.bike_id") == F.col("s.bike_id")) & (F.col("s.pid") < F.col("c.pid")))
-        .groupBy("c.pid", "c.bike_id", "c.first_start", "c.session_end", "c.trips")
-        .agg(F.max("s.s").alias("session_start"))
+        cont.unionByName(starts, allowMissingColumns=True)
+        .withColumn("session_start", F.max("s").over(earlier))
+        .filter(F.col("k") == 0)
     )
     cols = ["bike_id", "session_start", "session_end", "trips"]
     merged = known.select(*cols).unionByName(resolved.select(*cols))
