@@ -501,7 +501,7 @@ def streaming_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_trips.bike_sessions(
         stream_trips.trip_stream(spark, data_dir), f"{root}/rows", f"{root}/out", f"{root}/checkpoint"
     )
-    return stream_trips.latest_sessions(spark, f"{root}/out")
+    return stream_trips.current_sessions(spark, f"{root}/out")
 
 
 def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:

@@ -16,6 +16,7 @@ of the latest batch for every key.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,26 +94,79 @@ def dedup_rows(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def bike_sessions(stream: DataFrame, rows_path: str, out: str, checkpoint: str) -> None:
-    """Usage sessions per bike, recomputed for the bikes each batch touches.
-
-    Every micro-batch is stored (idempotently), then the touched bikes'
-    whole history is re-sessionised with the batch operator, so a late trip
-    that bridges or splits sessions is handled exactly.  Results are a
-    changelog keyed by bike.
+    """Usage sessions per bike, recomputed from where each batch can change them.
+
+    Every micro-batch is stored (idempotently).  For each bike it touches,
+    with earliest new start ``t0``, a current session that ended more than
+    the idle gap before ``t0`` cannot change, so the bike's stored rows are
+    re-sessionised with the batch operator only from the start of its
+    earliest current session ending at or after ``t0 - gap`` (or from ``t0``).
+    A late trip that bridges or splits sessions is still handled exactly,
+    while a bike with a long history costs only its recent tail.  Each batch
+    writes that cut per bike to ``out/cuts`` and the recomputed sessions to
+    ``out/sessions``; ``current_sessions`` combines them.
     """
+    gap = F.make_dt_interval(secs=F.lit(int(sequences.SESSION_GAP.total_seconds())))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, rows_path, batch_id)
         spark = batch.sparkSession
-        touched = spark.read.parquet(rows_path).filter(F.col("batch_id") == batch_id).select("bike_id").distinct()
-        history = spark.read.parquet(rows_path).join(touched, "bike_id", "left_semi").select(*TRIP_COLUMNS)
-        write_batch(sequences.usage_sessions(history), out, batch_id)
+        rows = spark.read.parquet(rows_path)
+        first_new = (
+            rows.filter(F.col("batch_id") == batch_id)
+            .groupBy("bike_id")
+            .agg(F.min("starttime").alias("t0"))
+        )
+        current = current_sessions(spark, out, before=batch_id)
+        if current is None:
+            cuts = first_new.select("bike_id", F.col("t0").alias("from_time"))
+        else:
+            reach = (
+                current.join(first_new, "bike_id")
+                .filter(F.col("session_end") >= F.col("t0") - gap)
+                .groupBy("bike_id")
+                .agg(F.min("session_start").alias("r"))
+            )
+            cuts = first_new.join(reach, "bike_id", "left").select(
+                "bike_id", F.least("t0", F.coalesce("r", "t0")).alias("from_time")
+            )
+        write_batch(cuts, f"{out}/cuts", batch_id)
+        cut_now = spark.read.parquet(f"{out}/cuts").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        tail = (
+            rows.join(cut_now, "bike_id")
+            .filter(F.col("starttime") >= F.col("from_time"))
+            .select(*TRIP_COLUMNS)
+        )
+        write_batch(sequences.usage_sessions(tail), f"{out}/sessions", batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
-def latest_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Sessions of every bike as computed by its latest batch."""
-    log = spark.read.parquet(out)
-    last = log.groupBy("bike_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(last, ["bike_id", "batch_id"]).drop("batch_id")
+def current_sessions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """Sessions of every bike: a session from batch k stays current while no
+    later batch re-sessionised its bike from a time at or before its start.
+
+    ``before`` ignores batches from that id on (a replayed batch must not
+    see its own earlier attempt).  None when no batch has been written.
+    """
+    try:
+        sessions = spark.read.parquet(f"{out}/sessions")
+        cuts = spark.read.parquet(f"{out}/cuts")
+    except AnalysisException:
+        return None
+    if before is not None:
+        sessions = sessions.filter(F.col("batch_id") < before)
+        cuts = cuts.filter(F.col("batch_id") < before)
+    # One cut row per bike and batch that touched it, so a bike's window
+    # holds one small row per such batch.
+    later = Window.partitionBy("bike_id").orderBy(F.desc("batch_id")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    next_cut = cuts.select(
+        "bike_id", "batch_id", F.min("from_time").over(later).alias("later_from")
+    )
+    return (
+        sessions.join(next_cut, ["bike_id", "batch_id"], "left")
+        .filter(F.col("later_from").isNull() | (F.col("session_start") < F.col("later_from")))
+        .drop("batch_id", "later_from")
+    )
