@@ -52,4 +52,16 @@ def test_random_arrival_order_matches_scan(spark, tmp_path):
     batches = [[], [], [], []]
     for r in rows:
         batches[rnd.randrange(4)].append(r)
+    # An empty file arriving first must not break the later batches.
+    batches.insert(0, [])
     assert run_stream(spark, tmp_path, batches) == brute_sessions(rows)
+
+
+def test_stream_job_matches_batch_job_on_odd_tables(spark, data_dir):
+    from velotrack import jobs
+    odd = str(data_dir / "odd")
+    cols = ["bike_id", "session_start", "session_end", "trips"]
+    streamed = jobs.streaming_bike_sessions(spark, odd).select(*cols)
+    batch = jobs.bike_sessions(spark, odd).select(*cols)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0

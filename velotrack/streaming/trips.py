@@ -109,6 +109,8 @@ def bike_sessions(stream: DataFrame, rows_path: str, out: str, checkpoint: str)
     gap = F.make_dt_interval(secs=F.lit(int(sequences.SESSION_GAP.total_seconds())))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         write_batch(batch, rows_path, batch_id)
         spark = batch.sparkSession
         rows = spark.read.parquet(rows_path)
@@ -132,8 +134,12 @@ def bike_sessions(stream: DataFrame, rows_path: str, out: str, checkpoint: str)
             )
         write_batch(cuts, f"{out}/cuts", batch_id)
         cut_now = spark.read.parquet(f"{out}/cuts").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        # The earliest cut of the batch, one value, reaches the scan as a
+        # pushed filter so row groups that end before it are skipped.
+        lo = cut_now.agg(F.min("from_time")).first()[0]
         tail = (
-            rows.join(cut_now, "bike_id")
+            rows.filter(F.col("starttime") >= F.lit(lo))
+            .join(cut_now, "bike_id")
             .filter(F.col("starttime") >= F.col("from_time"))
             .select(*TRIP_COLUMNS)
         )
