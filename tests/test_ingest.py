@@ -154,3 +154,31 @@ def test_month_filter_sql_rejects_bad_parameter(spark, data_dir):
     trips = spark.read.parquet(str(data_dir / "odd" / "trips.parquet"))
     with pytest.raises(ValueError):
         reports.month_filter_sql(trips, "March 2024")
+
+
+def test_quoted_fast_split_matches_general_split(spark):
+    import random
+
+    from velotrack.functions.csvfields import raw_fields, split_csv_line, unquote
+
+    rnd = random.Random(7)
+
+    def field():
+        return "".join(rnd.choice('ab ,"') for _ in range(rnd.randrange(4)))
+
+    lines = []
+    for _ in range(3000):
+        fields = [field() for _ in range(rnd.randrange(1, 6))]
+        if rnd.random() < 0.6:
+            lines.append(",".join('"' + f.replace('"', "") + '"' for f in fields))
+        else:
+            lines.append(",".join(fields))
+    lines += ['""', '"",""', '","', '"a"",""b"', '"a","b', 'a","b"']
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = df.select(
+        "line",
+        split_csv_line(F.col("line")).alias("fast"),
+        F.transform(raw_fields(F.col("line")), unquote).alias("general"),
+    ).collect()
+    bad = [r.line for r in got if r.fast != r.general]
+    assert bad == []

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 _FIELD = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
 # Parts of a raw quoted field: quoted body, optional closing quote, tail.
 _QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+# A line whose every field is quoted and holds no quote itself: the usual
+# export form.  Its fields are the text between the outer quotes split on
+# the quote-comma-quote separator.
+_ALL_QUOTED = r'^"[^"]*"(?:,"[^"]*")*$'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -37,5 +41,13 @@ def unquote(raw: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """Array of decoded field values of one CSV record."""
-    return F.transform(raw_fields(line), unquote)
+    """Array of decoded field values of one CSV record.
+
+    Fully quoted lines take a plain split, which keeps generated code and
+    skips the per-field lambda; every other line takes the general split.
+    Both give the same fields for a fully quoted line.
+    """
+    inner = F.substr(line, F.lit(2), F.length(line) - 2)
+    return F.when(line.rlike(_ALL_QUOTED), F.split(inner, '","', -1)).otherwise(
+        F.transform(raw_fields(line), unquote)
+    )

@@ -44,20 +44,28 @@ def _export_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("key").endswith(".zip") & basename(F.col("key")).rlike(r"^[0-9]{6}"))
 
 
-def judged_texts(lines: DataFrame) -> DataFrame:
-    """Lines of each export grouped by text, each distinct record judged once.
+def judged_texts(lines: DataFrame, by_text: bool = True) -> DataFrame:
+    """Lines of each export judged as records, valid or rejected.
 
     Columns: key, empty (line empty after one CR is removed), record (a data
     line that is not empty), c (lines in the group), reject_column (null
     for valid records and for non-records) and the converted start time.
-    A verdict depends on the text only, so exact repeats cost a count, not a
-    parse, and every export appears because its header line is kept.
+    Every export appears because its header line is kept.
+
+    With ``by_text`` lines are grouped by text first, so exact repeats are
+    counted (one group per distinct record) and judged once; that shuffles
+    the texts.  Without it every line is judged where it was read (c = 1)
+    and only the small per-export aggregates of the caller are shuffled.
     """
     text = strip_one_cr(F.col("line"))
     is_record = (F.col("line_no") > 1) & (text != "")
-    grouped = _export_lines(lines).select(
+    shaped_lines = _export_lines(lines).select(
         "key", (text == "").alias("empty"), F.when(is_record, text).alias("text")
-    ).groupBy("key", "empty", "text").agg(F.count(F.lit(1)).alias("c"))
+    )
+    if by_text:
+        grouped = shaped_lines.groupBy("key", "empty", "text").agg(F.count(F.lit(1)).alias("c"))
+    else:
+        grouped = shaped_lines.withColumn("c", F.lit(1).cast("bigint"))
     shaped = grouped.withColumn("record", F.col("text").isNotNull()).withColumn(
         "line", F.coalesce("text", F.lit(""))
     )
@@ -71,7 +79,7 @@ def judged_texts(lines: DataFrame) -> DataFrame:
 
 def late_rows(lines: DataFrame) -> DataFrame:
     """Per export: valid rows starting inside, before and after its month."""
-    judged = judged_texts(lines)
+    judged = judged_texts(lines, by_text=False)
     ym = leading_month(basename(F.col("key")))
     row_ym = year_month(F.col("starttime"))
     valid = F.col("record") & F.col("reject_column").isNull()
@@ -107,7 +115,7 @@ def file_quality(lines: DataFrame) -> DataFrame:
 
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Per export and failing column, the number of rejected records."""
-    judged = judged_texts(lines).filter(F.col("reject_column").isNotNull())
+    judged = judged_texts(lines, by_text=False).filter(F.col("reject_column").isNotNull())
     return judged.groupBy("key", "reject_column").agg(F.sum("c").cast("bigint").alias("rejected"))
 
 
