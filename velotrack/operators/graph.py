@@ -24,12 +24,13 @@ def station_nodes(trips: DataFrame) -> DataFrame:
     )
 
 
-def components(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(trips: DataFrame) -> DataFrame:
     """Connected components of the undirected station graph.
 
     Min-label propagation: every station takes the smallest label among
     itself and its neighbours until nothing changes; the label is then the
-    smallest station id of its component.
+    smallest station id of its component.  Labels only decrease, so the
+    loop ends after at most the graph's diameter plus one rounds.
     """
     spark = trips.sparkSession
     shared_root(spark)
@@ -40,21 +41,21 @@ def components(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = station_nodes(trips).select("station_id", F.col("station_id").alias("component_id"))
     labels = labels.checkpoint()
-    for i in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("station_id", "a"), "a").select(
             F.col("b").alias("station_id"), F.col("component_id").alias("offer")
         )
         best = offers.groupBy("station_id").agg(F.min("offer").alias("offer"))
+        # Keep the old label beside the new one so the change test reads the
+        # checkpointed round itself instead of joining two rounds.
         nxt = labels.join(best, "station_id", "left").select(
-            "station_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id")
+            "station_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
+            F.col("component_id").alias("old"),
         ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("component_id", "old"), "station_id").filter(
-            F.col("component_id") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
+        changed = nxt.filter(F.col("component_id") != F.col("old")).limit(1).count()
+        labels = nxt.drop("old")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
