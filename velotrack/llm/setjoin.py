@@ -12,6 +12,7 @@ The join is exact but skips what set relations already tell:
   still in different groups are looked for.  For these the lists are cut into
   blocks by set size, and a set skips all blocks whose sizes its position in
   the list rules out.
+* Parity signatures bound how much two sets differ and rule out most other pairs.
 * What is left is compared exactly, on whole sets.
 
 The common order needs no exact counts: n-grams that repeat within a task's
@@ -42,10 +43,18 @@ LOCAL_REPEATS = 3
 BUFFERED_NGRAMS = 4_000_000
 # Sizes in one block of an index list differ by at most this factor.
 BLOCK_RATIO = 1.02
+# Bits of a set's signature; each is the parity of the n-grams that fall on it.
+SIGNATURE_BITS = 1024
 # Copies look up their group's answer in this many parts.
 SALTS = 32
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    """Parity bits of a set, as 64-bit integers."""
+    counts = np.bincount((grams % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """One row per text with its set's size and hashes, and rows with locally repeated n-grams.
 
@@ -54,7 +63,7 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(), [], 0
-        names = ["doc_id", "n", "h1", "h2"]
+        names = ["doc_id", "n", "h1", "h2", "bits"]
 
         def flush() -> pa.RecordBatch:
             grams, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -63,7 +72,8 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
             count = int(often.sum())
             return pa.RecordBatch.from_arrays(
                 [pa.nulls(count, pa.int64()), pa.array(n[often], pa.int64()),
-                 pa.array(grams[often].view(np.int64)), pa.array(np.zeros(count, np.int64))], names)
+                 pa.array(grams[often].view(np.int64)), pa.array(np.zeros(count, np.int64)),
+                 pa.nulls(count, pa.list_(pa.int64()))], names)
 
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -73,13 +83,14 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
                 sums = np.array([[s.sum(), (s * (s >> np.uint64(17) | np.uint64(1))).sum()] for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([s.size for s in sets], pa.int64()),
-                     pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64))], names)
+                     pa.array(sums[:, 0].copy().view(np.int64)), pa.array(sums[:, 1].copy().view(np.int64)),
+                     pa.array([signature(s) for s in sets], pa.list_(pa.int64()))], names)
                 if size >= BUFFERED_NGRAMS:
                     yield flush()
                     size = 0
         yield flush()
 
-    return docs.mapInArrow(describe, "doc_id long, n long, h1 long, h2 long")
+    return docs.mapInArrow(describe, "doc_id long, n long, h1 long, h2 long, bits array<long>")
 
 
 def prefixes(docs: DataFrame, words: int, percent: int, grams: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -117,6 +128,20 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100.0 + percent) - 1e-9)
 
 
+def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their signatures do not rule out.
+
+    Every bit in which two signatures differ stands for an n-gram that only
+    one of the sets has, so the sets differ in at least that many.
+    """
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
+    n = F.col("n_a") + F.col("n_b")
+    return pairs.filter(differ <= n - 2 * _overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
@@ -161,18 +186,20 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     room = F.least(F.col("n") - F.col("at"), F.col("head.n") - F.col("head.at"))
     near_head = lists.filter((F.col("doc_id") != F.col("head.doc_id")) & (room >= _overlap(F.col("n"), F.col("head.n"), percent)))
-    to_head = written(near_head.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct(), "head_pairs")
+    to_head = near_head.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct()
+    to_head = written(possible_pairs(to_head, sets, percent), "head_pairs")
     links = written(similar_pairs(to_head, docs, words, percent), "head_links")
 
     labels = written(components(links), "head_groups").withColumnRenamed("id", "doc_id")
-    apart = written(_pairs_apart(lists.drop("head", "sets"), labels, percent), "open_pairs")
+    apart = _pairs_apart(lists.drop("head", "sets"), labels, percent)
+    apart = written(possible_pairs(apart, sets, percent), "open_pairs")
     links = links.union(similar_pairs(apart, docs, words, percent))
 
     joined = components(links).withColumnRenamed("id", "first")
     answers = groups.join(joined, "first", "left").filter("copies > 1 or component_id is not null").select(
         "n", "h1", "h2", F.coalesce("component_id", "first").alias("component_id"),
         F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = sets.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    salted = sets.drop("bits").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     return salted.join(answers, ["n", "h1", "h2", "salt"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
