@@ -19,6 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,7 +197,7 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> C
                 seen += tokens.size
         if seen:
             change = (own.weights - start.weights) * np.float32(seen)
-            lane = int(np.abs(change[0]).sum() * 1e3) % FAN_IN
+            lane = TaskContext.get().partitionId() % FAN_IN
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(BLOCKS), pa.int32()), pa.array([lane] * BLOCKS, pa.int32()),
                  pa.array([seen] * BLOCKS, pa.int64()),
