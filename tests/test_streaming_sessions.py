@@ -25,7 +25,7 @@ def run_stream(spark, tmp_path, batches):
         spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(str(staged))
         (part,) = staged.glob("part-*.parquet")
         shutil.copy(part, src / f"part{i:03d}.parquet")
-    stream = stream_trips.trip_stream(spark, str(src), pattern="*.parquet", max_files=1)
+    stream = stream_trips.trip_stream(spark, str(src), max_files=1)
     root = tmp_path / "run"
     stream_trips.bike_sessions(stream, str(root / "rows"), str(root / "out"), str(root / "checkpoint"))
     return sorted(tuple(r) for r in stream_trips.current_sessions(spark, str(root / "out")).collect())

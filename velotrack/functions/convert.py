@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from velotrack.schema import UINT32_MAX
 
 # Unsigned decimal integer with optional leading '+' and surrounding spaces.
-_UINT = r"^\s*\+?([0-9]+)\s*$"
+_UINT = r"^\s*\+?([0-9]+)\s*\z"
 # Decimal number with optional sign, fraction and exponent.
-_FLOAT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+_FLOAT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 # Y-M-D h:m:s.f with a 4-digit year and 1 to 6 fraction digits.
-_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.[0-9]{1,6}$"
+_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.[0-9]{1,6}\z"
 
 
 def parse_uint32(text: Column) -> Column:
@@ -50,12 +50,6 @@ def year_month(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def month_start(startdate: str) -> Column:
-    """First instant of the month of a 'YYYY-MM-DD' parameter, zone-less."""
-    d = F.trunc(F.to_date(F.lit(startdate)), "month")
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
 def round_half_even(x: Column) -> Column:
     """Round to a whole number, halves to even, kept as double."""
     return F.bround(x, 0).cast("double")

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 # One field, introduced by the comma that precedes it (the line is prefixed
 # with a comma so the first field has one too): either a quoted part, closed
 # or running to the end, plus any text up to the next comma, or plain text.
-_FIELD = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+# Groups are possessive: a long quoted field must not be kept for backtracking.
+_FIELD = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 # Parts of a raw quoted field: quoted body, optional closing quote, tail.
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 # A line whose every field is quoted and holds no quote itself: the usual
 # export form.  Its fields are the text between the outer quotes split on
 # the quote-comma-quote separator.
-_ALL_QUOTED = r'^"[^"]*"(?:,"[^"]*")*$'
+_ALL_QUOTED = r'^"[^"]*+"(?:,"[^"]*+")*+\z'
 
 
 def strip_one_cr(line: Column) -> Column:
     """Remove a single trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

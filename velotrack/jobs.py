@@ -11,7 +11,7 @@ location and return what they wrote, read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrack.functions.names import basename
+from velotrack.functions.names import basename, leading_month
 from velotrack.operators import graph, ingest, models, quality, reports, sequences, sketches, stations, trends
 from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
@@ -21,7 +21,7 @@ from velotrack.streaming import archives as stream_archives
 from velotrack.streaming import trips as stream_trips
 from velotrack.sources import archives as bucket
 from velotrack.sources import jdbc
-from velotrack.sources.tables import read_table, read_trips
+from velotrack.sources.tables import arriving_path, read_markers, read_table, read_trips
 
 DEFAULT_YEAR = "2024"
 DEFAULT_STARTDATE = "2024-03-01"
@@ -133,17 +133,17 @@ def zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 # Completion markers and pending work --------------------------------------
 
 def _bucket(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "archives"), read_table(spark, data_dir, "run_markers")
+    return read_table(spark, data_dir, "archives"), read_markers(spark, data_dir)
 
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months already done per service area, from the completion markers."""
-    return catalog.ledger(read_table(spark, data_dir, "run_markers"))
+    return catalog.ledger(read_markers(spark, data_dir))
 
 
 def marker_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-feed marker keys with the month read from each."""
-    return catalog.marker_months(read_table(spark, data_dir, "run_markers"))
+    return catalog.marker_months(read_markers(spark, data_dir))
 
 
 def discover_pending_archives(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -171,22 +171,24 @@ def stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads, staging, exports and markers --------------------------------------
 
 def _warehouse(spark: SparkSession, job: str, data_dir: str, seed: bool = True,
-               table: str | None = None) -> Warehouse:
-    wh = Warehouse(run_folder(spark, job), table)
-    if seed:
-        backfill.seed_markers(spark, wh, read_table(spark, data_dir, "run_markers"))
+               table: str | None = None, root: str | None = None) -> Warehouse:
+    """The warehouse under ``root``, or a new one; existing markers are adopted once."""
+    wh = Warehouse(root or run_folder(spark, job), table)
+    if seed and backfill.read_markers(spark, wh).isEmpty():
+        backfill.seed_markers(spark, wh, read_markers(spark, data_dir))
     return wh
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
-                     table: str | None = None) -> DataFrame:
+                     table: str | None = None, root: str | None = None) -> DataFrame:
     """Load every pending export of the year, export its reports, mark it done.
 
     Returns the trip table after the run: stored trips (src_key null) plus
     the valid rows of every loaded export (src_key its archive key).  With
     ``table`` ('database.name') the loaded rows are also a catalog table.
+    With ``root`` the warehouse lasts: the next run loads only what is new.
     """
-    wh = _warehouse(spark, "monthly_backfill", data_dir, table=table)
+    wh = _warehouse(spark, "monthly_backfill", data_dir, table=table, root=root)
     legacy = read_trips(spark, data_dir)
     backfill.run_backfill(spark, wh, read_table(spark, data_dir, "archives"), legacy, year)
     return backfill.trip_table(spark, wh, legacy)
@@ -213,7 +215,6 @@ def unzip_to_staging(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEA
     pending = catalog.pending_exports(archives, backfill.read_markers(spark, wh), year)
     keys = [r.key for r in pending.select("key").collect()]
     chosen = archives.filter(F.col("key").isin(keys))
-    backfill.check_archives(chosen)
     backfill.stage_exports(spark, wh, chosen)
     return backfill.staged(spark, wh, keys).select("path", "line_no", "line")
 
@@ -274,14 +275,12 @@ def commit_month_markers(spark: SparkSession, data_dir: str, year: str = DEFAULT
 
 
 def reload_republished_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload done exports re-published after their marker; returns their
-    replacement rows as now stored, with src_key."""
+    """Replace the stored rows of done exports re-published after their marker;
+    returns the whole stored table, each row with its export in src_key."""
     wh = _warehouse(spark, "reload_republished_month", data_dir)
-    keys = backfill.reload_republished(
-        spark, wh, read_table(spark, data_dir, "archives"), read_trips(spark, data_dir)
-    )
-    stored = backfill.stored_trips(spark, wh)
-    return stored.filter(F.col("src_key").isin(keys)).select(*TRIP_COLUMNS, "src_key")
+    stored = read_table(spark, data_dir, "loaded_trips")
+    backfill.reload_republished(spark, wh, read_table(spark, data_dir, "archives"), stored)
+    return backfill.trip_table(spark, wh, stored)
 
 
 def export_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,14 +348,24 @@ def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_rows(read_trips(spark, data_dir))
 
 
+def _per_export(spark: SparkSession, data_dir: str, report) -> DataFrame:
+    """A report over export lines, with zeros for readable exports that have none."""
+    archives = read_table(spark, data_dir, "archives")
+    found = report(bucket.expand_members(archives))
+    readable = quality.monthly_exports(bucket.members(archives).filter("kept").select("key")).distinct()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in found.columns if c not in ("key", "ym")]
+    month = [leading_month(basename(F.col("key"))).alias("ym")] if "ym" in found.columns else []
+    return readable.join(found.drop("ym"), "key", "left").select("key", *month, *counts)
+
+
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly export, valid rows inside, before and after its month."""
-    return quality.late_rows(bucket.expand_members(read_table(spark, data_dir, "archives")))
+    return _per_export(spark, data_dir, quality.late_rows)
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly export: lines, records, valid, rejected and repeats."""
-    return quality.file_quality(bucket.expand_members(read_table(spark, data_dir, "archives")))
+    return _per_export(spark, data_dir, quality.file_quality)
 
 
 def reject_reasons_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,44 +480,46 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Streams --------------------------------------------------------------------------
+# With ``root`` a stream goes on from the checkpoint it left there.
 
-def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily trip counts kept current over the stream of trip files."""
-    root = run_folder(spark, "streaming_daily_counts")
-    stream_trips.daily_counts(stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    root = root or run_folder(spark, "streaming_daily_counts")
+    stream_trips.daily_counts(stream_trips.trip_stream(spark, arriving_path(data_dir, "trips")), f"{root}/out", f"{root}/checkpoint")
     return stream_trips.latest_view(spark, f"{root}/out", ["date"])
 
 
-def streaming_hourly_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hourly_station_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly departures per start station kept current over the stream."""
-    root = run_folder(spark, "streaming_hourly_station_departures")
+    root = root or run_folder(spark, "streaming_hourly_station_departures")
     stream_trips.hourly_station_departures(
-        stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint"
+        stream_trips.trip_stream(spark, arriving_path(data_dir, "trips")), f"{root}/out", f"{root}/checkpoint"
     )
     return stream_trips.latest_view(spark, f"{root}/out", ["window_start", "station_id"])
 
 
-def streaming_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_dedup_trips(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct trip rows out of a stream with retried, repeated rows."""
-    root = run_folder(spark, "streaming_dedup_trips")
-    stream_trips.dedup_rows(stream_trips.trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    root = root or run_folder(spark, "streaming_dedup_trips")
+    stream_trips.dedup_rows(stream_trips.trip_stream(spark, arriving_path(data_dir, "trips")), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select(*TRIP_COLUMNS)
 
 
-def streaming_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_bike_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bike usage sessions kept current over the stream of trip files."""
-    root = run_folder(spark, "streaming_bike_sessions")
+    root = root or run_folder(spark, "streaming_bike_sessions")
     stream_trips.bike_sessions(
-        stream_trips.trip_stream(spark, data_dir), f"{root}/rows", f"{root}/out", f"{root}/checkpoint"
+        stream_trips.trip_stream(spark, arriving_path(data_dir, "trips")), f"{root}/rows", f"{root}/out", f"{root}/checkpoint"
     )
     return stream_trips.current_sessions(spark, f"{root}/out")
 
 
-def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
+                             root: str | None = None) -> DataFrame:
     """Load, report and mark arriving exports once each; returns the trip table."""
-    wh = _warehouse(spark, "streaming_archive_ingest", data_dir)
+    wh = _warehouse(spark, "streaming_archive_ingest", data_dir, root=root)
     legacy = read_trips(spark, data_dir)
-    stream = stream_archives.archive_stream(spark, data_dir, "archives.parquet")
+    stream = stream_archives.archive_stream(spark, arriving_path(data_dir, "archives"))
     stream_archives.ingest(stream, wh, legacy, year, f"{wh.root}/checkpoint")
     return backfill.trip_table(spark, wh, legacy)
 

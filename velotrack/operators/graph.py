@@ -8,6 +8,8 @@ shared checkpoint folder so the lineage stays short and a lost executor
 recomputes at most a few rounds.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +60,10 @@ def components(trips: DataFrame) -> DataFrame:
             return labels
 
 
-def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over trip flows, weighted by trips, with dangling mass spread
-    evenly; iterates until the L1 change is below ``tol``.
+    evenly; iterates until the L1 change is below ``tol``, which damping
+    makes certain.
 
     Each round is one join of ranks with edge shares plus one aggregate,
     whose single-row result (the dangling mass and the change) steers the
@@ -87,7 +89,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ).checkpoint()
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))).first()[0]
     cached = None
-    for i in range(max_rounds):
+    for i in count():
         flow = edges.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("station_id")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))

@@ -39,7 +39,7 @@ def duplicate_rows(trips: DataFrame) -> DataFrame:
     )
 
 
-def _export_lines(lines: DataFrame) -> DataFrame:
+def monthly_exports(lines: DataFrame) -> DataFrame:
     """Lines of monthly exports: basename starts with six digits."""
     return lines.filter(F.col("key").endswith(".zip") & basename(F.col("key")).rlike(r"^[0-9]{6}"))
 
@@ -59,7 +59,7 @@ def judged_texts(lines: DataFrame, by_text: bool = True) -> DataFrame:
     """
     text = strip_one_cr(F.col("line"))
     is_record = (F.col("line_no") > 1) & (text != "")
-    shaped_lines = _export_lines(lines).select(
+    shaped_lines = monthly_exports(lines).select(
         "key", (text == "").alias("empty"), F.when(is_record, text).alias("text")
     )
     if by_text:

@@ -23,7 +23,7 @@ def ledger(run_markers: DataFrame) -> DataFrame:
     a valid month, whatever its body.  Satellite and stray keys do not count.
     """
     key = F.col("key")
-    return run_markers.filter(names.is_marker_key(key) & ~key.contains(SATELLITE_TAG)).select(
+    return run_markers.filter(names.is_marker_key(key)).select(
         names.marker_area(key).alias("area"),
         names.marker_month(key).alias("ym"),
         F.col("last_modified").alias("marked_at"),

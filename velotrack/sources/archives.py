@@ -10,7 +10,9 @@ that an input batch holds only a few archives.
 """
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,6 +67,11 @@ def key_filter(archives: DataFrame, year: str) -> DataFrame:
     return archives.select("key").filter(key.contains(str(year)) & ~key.contains(SATELLITE_TAG))
 
 
+# What a damaged or unsupported archive raises while it is read.
+ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, OSError, EOFError,
+              ValueError, NotImplementedError, RuntimeError)
+
+
 def _check_zip(data: bytes) -> tuple[bool, list[tuple[str, int]] | None]:
     """Open a ZIP and inflate every member, verifying its CRC."""
     try:
@@ -72,8 +79,7 @@ def _check_zip(data: bytes) -> tuple[bool, list[tuple[str, int]] | None]:
             if zf.testzip() is not None:
                 return False, None
             return True, [(i.filename, i.file_size) for i in zf.infolist()]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
-            NotImplementedError, RuntimeError):
+    except ZIP_ERRORS:
         return False, None
 
 
@@ -112,17 +118,9 @@ def zip_objects(archives: DataFrame) -> DataFrame:
 
 
 def spread(zips: DataFrame) -> DataFrame:
-    """Give every core some archives to inflate.
-
-    A bucket table stored in few files reads as few splits, which would
-    leave the CPU-bound inflate to one task; those are hash partitioned by
-    key over the default parallelism.  Tables read as many splits already
-    spread the work and are left as they are (no shuffle of content).
-    """
-    cores = zips.sparkSession.sparkContext.defaultParallelism
-    if zips.rdd.getNumPartitions() >= cores:
-        return zips
-    return zips.repartition(cores, "key")
+    """Deal archives out by key, so that inflating them uses every core
+    however few files the bucket table is stored in."""
+    return zips.repartition("key")
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -191,49 +189,61 @@ def _lines_batch(keys, nos, lines) -> pa.RecordBatch:
                                       schema=_LINES_ARROW)
 
 
-def _member_names(data: bytes) -> list[tuple[str, int]]:
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        return [(i.filename, i.file_size) for i in zf.infolist()]
+def _wanted_member(key: str) -> str:
+    return key.rsplit("/", 1)[-1].removesuffix(".zip")
 
 
-def _expand_batches(batches: Iterator[pa.RecordBatch], verified: bool = False) -> Iterator[pa.RecordBatch]:
+def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("key").to_pylist()
-        contents = batch.column("content")
-        for i, key in enumerate(keys):
-            data = contents[i].as_py()
-            if verified:
-                entries = _member_names(data)
-            else:
-                ok, entries = _check_zip(data)
-                if not ok:
-                    continue
-            wanted = key.rsplit("/", 1)[-1]
-            wanted = wanted[:-4] if wanted.endswith(".zip") else wanted
-            names = [m for m, _ in entries if m == wanted and not m.startswith("__")]
-            if not names:
+        for key, content in zip(batch.column("key").to_pylist(), batch.column("content")):
+            data = content.as_py()
+            ok, entries = _check_zip(data)
+            wanted = _wanted_member(key)
+            if not ok or wanted.startswith("__") or wanted not in [m for m, _ in entries]:
                 continue
-            with zipfile.ZipFile(io.BytesIO(data)) as zf, zf.open(names[0]) as member:
+            with zipfile.ZipFile(io.BytesIO(data)) as zf, zf.open(wanted) as member:
                 yield from _line_batches(key, io.BufferedReader(member, 1 << 20))
 
 
-def _expand_verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _expand_batches(batches, verified=True)
-
-
-def expand_members(archives: DataFrame, verified: bool = False) -> DataFrame:
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, content in zip(batch.column("key").to_pylist(), batch.column("content")):
+            problem, wanted = None, _wanted_member(key)
+            try:
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
+                    for name in dict.fromkeys(zf.namelist()):
+                        with zf.open(name) as member:
+                            if name == wanted:
+                                yield from _line_batches(key, io.BufferedReader(member, 1 << 20))
+                            else:
+                                while member.read(1 << 20):
+                                    pass
+                    if wanted not in zf.namelist():
+                        problem = "no member " + wanted
+            except ZIP_ERRORS as error:
+                problem = str(error) or type(error).__name__
+            yield _lines_batch([key], [0], [problem])
+
+
+def expand_members(archives: DataFrame) -> DataFrame:
     """Physical lines (key, line_no, line) of the kept member of every
     readable ZIP.  Lines are split on LF only; a CR or byte-order mark stays
     in the text; the empty text after a final LF is not a line.  Junk
     members are never inflated into lines.
+    """
+    zips = spread(zip_objects(archives).select("key", "content"))
+    return zips.mapInArrow(_expand_batches, LINES_SCHEMA)
+
+
+def unpack_members(archives: DataFrame) -> DataFrame:
+    """As ``expand_members``, inflating every archive once.
 
-    With ``verified`` the caller has already checked every archive (as the
-    backfill does before writing anything), so the CRC pass over all members
-    is skipped; a corrupt archive then fails the task instead of being
-    skipped.
+    Each archive also gives a row with line_no 0 whose line is null when all
+    its members had correct checksums and the wanted one was there, else what
+    was wrong; the lines of such an archive must not be used.
     """
     zips = spread(zip_objects(archives).select("key", "content"))
-    return zips.mapInArrow(_expand_verified if verified else _expand_batches, LINES_SCHEMA)
+    return zips.mapInArrow(_unpack_batches, LINES_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) over an ``archives`` table, year 2024.

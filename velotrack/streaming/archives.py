@@ -25,12 +25,11 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def archive_stream(spark: SparkSession, folder: str, pattern: str = "archives*.parquet",
-                   max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", pattern)
+def archive_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(ARCHIVE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def ingest(stream: DataFrame, wh: Warehouse, legacy: DataFrame | None, year: str,
@@ -38,10 +37,6 @@ def ingest(stream: DataFrame, wh: Warehouse, legacy: DataFrame | None, year: str
     """Run the ingest stream over everything that has arrived."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        objects = batch.persist()
-        try:
-            run_backfill(objects.sparkSession, wh, objects, legacy, year)
-        finally:
-            objects.unpersist()
+        run_backfill(batch.sparkSession, wh, batch, legacy, year)
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)

@@ -1,7 +1,6 @@
 """Trip metrics kept current while loaded rows arrive as a stream.
 
-Sources are Parquet files landing in a folder (``pathGlobFilter`` picks the
-trip files).  No watermark is set: a trip may arrive arbitrarily late and
+Sources are Parquet files landing in a folder.  No watermark is set: a trip may arrive arbitrarily late and
 must still count, so aggregation state is kept for every group (configure
 the RocksDB state store provider for large state).
 
@@ -15,7 +14,7 @@ of the latest batch for every key.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +23,12 @@ from velotrack.operators import sequences
 from velotrack.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 
-def trip_stream(spark: SparkSession, folder: str, pattern: str = "trips.parquet",
-                max_files: int | None = None) -> DataFrame:
-    """Trip rows of the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", pattern)
+def trip_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Trip rows of the Parquet files arriving under ``path``."""
+    reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).select(*TRIP_COLUMNS)
+    return reader.parquet(path).select(*TRIP_COLUMNS)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -78,10 +76,15 @@ def daily_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(changelog_sink(out)), checkpoint)
 
 
+def hour_start(ts: Column) -> Column:
+    """Zone-less start of the hour; date_trunc would pass through the session's zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_station_departures(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Departures per start station and clock hour, kept current."""
     agg = stream.groupBy(
-        F.date_trunc("hour", F.col("starttime")).cast("timestamp_ntz").alias("window_start"),
+        hour_start(F.col("starttime")).alias("window_start"),
         F.col("start_station_id").alias("station_id"),
     ).agg(F.count(F.lit(1)).alias("departures"))
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(changelog_sink(out)), checkpoint)
