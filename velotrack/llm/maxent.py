@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrack.functions.shipping import ship_by_value
@@ -273,7 +273,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     )
 
 
-def train_and_score(docs: DataFrame, in_training, rounds: int = ROUNDS) -> DataFrame:
+def train_and_score(docs: DataFrame, in_training: Column, rounds: int = ROUNDS,
+                    frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Learn from the rows where ``in_training`` holds, then score every row.
 
     Each round trains on another part of the training rows, so all of them are
@@ -282,7 +283,7 @@ def train_and_score(docs: DataFrame, in_training, rounds: int = ROUNDS) -> DataF
     docs = docs.select("doc_id", "text")
     training = docs.filter(in_training)
     counts = written(count_words(training), "word_counts")
-    vocabulary = frequent_words(counts)
+    vocabulary = frequent_words(counts, frequent)
     model = initial_model(vocabulary)
     for number in range(rounds if vocabulary.tokens else 0):
         part = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number

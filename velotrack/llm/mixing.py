@@ -10,6 +10,8 @@ all rows costs no more than the others, and documents never move.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrack.llm.stored import written
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights by position in code point order, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -62,8 +64,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    # One row per source, so the optimizer broadcasts it while it is small.
-    targets = source_targets(sizes).withColumnRenamed("source", "_source")
+    # Written first, the one row per source has a known size, and texts need not be shuffled to meet it.
+    targets = written(source_targets(sizes), "source_targets").withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     return (
         docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
@@ -74,6 +76,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 def emit_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
-    mixed = mix_sources(docs).filter(F.col("copies") > 0)
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    mixed = mix_sources(rows).filter(F.col("copies") > 0)
     repeat = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return mixed.select(*docs.columns, repeat.alias("_copy")).drop("_copy")
+    return mixed.select("row", repeat.alias("copy")).select("row.*")
