@@ -111,7 +111,10 @@ def row_verdicts(records: DataFrame, source: str = "path") -> DataFrame:
 def valid_rows(records: DataFrame, source: str = "path") -> DataFrame:
     """Valid records converted, with their source and line number."""
     judged = judged_records(records, source)
-    return judged.filter(F.col("reject_column").isNull()).drop("reject_column")
+    # A filter would be pushed below the split and repeat it for every column
+    # it tests; a generator stays where it is.
+    row = F.struct(*[c for c in judged.columns if c != "reject_column"])
+    return judged.select(F.inline(F.when(F.col("reject_column").isNull(), F.array(row))))
 
 
 def rejected_rows(records: DataFrame, source: str = "path") -> DataFrame:
