@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duck, same_rows
 from velotrack import jobs
-from velotrack.operators import quality, reports, stations, trends
+from velotrack.operators import fleet, quality, reports, stations, trends
 from velotrack.plans import catalog
 from velotrack.sources import archives
 
@@ -34,6 +34,9 @@ CASES = {
     "top_routes_monthly": (jobs.top_routes_monthly, trends.TOP_ROUTES_SQL),
     "round_trip_share": (jobs.round_trip_share, trends.ROUND_TRIP_SHARE_SQL),
     "peak_days": (jobs.peak_days, trends.PEAK_DAYS_SQL),
+    "peak_concurrent_trips": (jobs.peak_concurrent_trips, fleet.PEAK_CONCURRENT_SQL),
+    "station_bikes_needed": (jobs.station_bikes_needed, fleet.BIKES_NEEDED_SQL),
+    "nearest_stations": (jobs.nearest_stations, fleet.NEAREST_STATIONS_SQL),
     "ledger_scan": (jobs.ledger_scan, catalog.LEDGER_SQL),
     "marker_key_filter": (jobs.marker_key_filter, catalog.MARKER_MONTHS_SQL),
     "discover_pending_archives": (jobs.discover_pending_archives, catalog.PENDING_EXPORTS_2024_SQL),

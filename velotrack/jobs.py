@@ -8,15 +8,17 @@ perform their writes under a fresh run folder in the shared checkpoint
 location and return what they wrote, read back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.functions.names import basename, leading_month
-from velotrack.operators import graph, ingest, models, quality, reports, sequences, sketches, stations, trends
+from velotrack.operators import fleet, graph, ingest, models, quality, reports, sequences, sketches, stations, trends
 from velotrack.plans import backfill, catalog, exports, storage
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
-from velotrack.session import run_folder
+from velotrack.session import run_folder, shared_root
 from velotrack.streaming import archives as stream_archives
 from velotrack.streaming import trips as stream_trips
 from velotrack.sources import archives as bucket
@@ -194,6 +196,20 @@ def monthly_backfill(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEA
     return backfill.trip_table(spark, wh, legacy)
 
 
+def daily_run(spark: SparkSession, bucket_dir: str, root: str, trips: DataFrame, run_date: date,
+              year: str = DEFAULT_YEAR) -> DataFrame:
+    """One scheduled run: load the exports that are new among the ZIP files under ``bucket_dir``.
+
+    ``root`` keeps the warehouse from run to run; ``trips`` are the rows
+    stored before it existed.  An unreadable export stays pending and holds up
+    no other.  Returns the log of all runs so far.
+    """
+    wh = Warehouse(root)
+    backfill.run_backfill(spark, wh, bucket.bucket_files(spark, bucket_dir), trips, year,
+                          skip_unreadable=True, run_date=run_date)
+    return backfill.runs(spark, wh)
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Finish a run that stopped after unzipping into staging.
 
@@ -215,7 +231,8 @@ def unzip_to_staging(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEA
     pending = catalog.pending_exports(archives, backfill.read_markers(spark, wh), year)
     keys = [r.key for r in pending.select("key").collect()]
     chosen = archives.filter(F.col("key").isin(keys))
-    backfill.stage_exports(spark, wh, chosen)
+    if bad := backfill.stage_exports(spark, wh, chosen):
+        raise backfill.ExportError(f"unreadable exports: {bad}")
     return backfill.staged(spark, wh, keys).select("path", "line_no", "line")
 
 
@@ -368,6 +385,16 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_export(spark, data_dir, quality.file_quality)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per done export or stored source, the valid rows missing from the stored table or surplus in it."""
+    archives, markers = _bucket(spark, data_dir)
+    stored = read_table(spark, data_dir, "loaded_trips")
+    keys = catalog.done_exports(archives, markers).select("key").union(stored.select("src_key")).distinct()
+    folder = run_folder(spark, "load_reconciliation")
+    bucket.unpack_members(archives.join(keys, "key", "left_semi"), f"{folder}/files").write.parquet(f"{folder}/lines")
+    return quality.reconciliation(keys, spark.read.schema(bucket.LINES_SCHEMA).parquet(f"{folder}/lines"), stored)
+
+
 def reject_reasons_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly export, rejected records by failing column."""
     return quality.reject_reasons(bucket.expand_members(read_table(spark, data_dir, "archives")))
@@ -438,6 +465,24 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     return sketches.stratified_sample(read_trips(spark, data_dir), fraction)
 
 
+# Fleet and station needs --------------------------------------------------------
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment of each day."""
+    return fleet.peak_concurrent_trips(read_trips(spark, data_dir))
+
+
+def station_bikes_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes each station must hold when a day begins, so that it never runs empty."""
+    return fleet.bikes_needed(read_trips(spark, data_dir))
+
+
+def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other stations of every station."""
+    shared_root(spark)
+    return fleet.nearest_stations(read_trips(spark, data_dir))
+
+
 # Bike sequences -------------------------------------------------------------
 
 def bike_relocation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,11 +550,13 @@ def streaming_dedup_trips(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/out").select(*TRIP_COLUMNS)
 
 
-def streaming_bike_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Bike usage sessions kept current over the stream of trip files."""
+def streaming_bike_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Bike usage sessions kept current over the stream of trip files, ``max_files`` of them a batch."""
     root = root or run_folder(spark, "streaming_bike_sessions")
     stream_trips.bike_sessions(
-        stream_trips.trip_stream(spark, arriving_path(data_dir, "trips")), f"{root}/rows", f"{root}/out", f"{root}/checkpoint"
+        stream_trips.trip_stream(spark, arriving_path(data_dir, "trips"), max_files), f"{root}/rows", f"{root}/out",
+        f"{root}/checkpoint",
     )
     return stream_trips.current_sessions(spark, f"{root}/out")
 

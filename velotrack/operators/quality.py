@@ -39,6 +39,34 @@ def duplicate_rows(trips: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(keys: DataFrame, unpacked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare the valid rows of exports with what the stored table holds of them.
+
+    ``unpacked`` has the members' lines and one verdict per archive, as
+    ``archives.unpack_members`` gives them.  Rows match on all trip columns and
+    each occurrence matches at most one on the other side.  An export that is
+    absent or unreadable has null counts, except for its stored rows.
+    """
+    readable = unpacked.filter("line_no = 0 and line is null").select("key", F.lit(True).alias("readable"))
+    records = ingest.positional_records(unpacked.filter("line_no > 0"), "key")
+    exported = ingest.valid_rows(records, "key").select("key", *TRIP_COLUMNS, F.lit(1).alias("e"), F.lit(0).alias("s"))
+    held = stored.select(F.col("src_key").alias("key"), *TRIP_COLUMNS, F.lit(0).alias("e"), F.lit(1).alias("s"))
+    rows = exported.union(held).groupBy("key", *TRIP_COLUMNS).agg(F.sum("e").alias("e"), F.sum("s").alias("s"))
+    counts = rows.groupBy("key").agg(
+        F.sum("e").alias("export_rows"), F.sum("s").alias("stored_rows"),
+        F.sum(F.greatest(F.col("e") - F.col("s"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("s") - F.col("e"), F.lit(0))).alias("surplus_rows"),
+    )
+    joined = keys.join(counts, "key", "left").join(readable, "key", "left")
+
+    def count(name: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("long")
+
+    return joined.select(
+        "key", F.when(F.col("readable"), count("export_rows")).alias("export_rows"), count("stored_rows").alias("stored_rows"),
+        *[F.when(F.col("readable"), count(name)).alias(name) for name in ("missing_rows", "surplus_rows")])
+
+
 def monthly_exports(lines: DataFrame) -> DataFrame:
     """Lines of monthly exports: basename starts with six digits."""
     return lines.filter(F.col("key").endswith(".zip") & basename(F.col("key")).rlike(r"^[0-9]{6}"))

@@ -78,8 +78,8 @@ def object_names(months: DataFrame) -> DataFrame:
     )
 
 
-def stale_exports(archives: DataFrame, run_markers: DataFrame) -> DataFrame:
-    """Done exports whose archive was uploaded after the month's marker."""
+def done_exports(archives: DataFrame, run_markers: DataFrame) -> DataFrame:
+    """Exports of any year that have a completion marker, with both times."""
     key = F.col("key")
     ex = archives.select("key", "last_modified").filter(
         key.rlike(_ANY_EXPORT) & ~key.contains(SATELLITE_TAG)
@@ -90,30 +90,19 @@ def stale_exports(archives: DataFrame, run_markers: DataFrame) -> DataFrame:
         F.substring(basename(key), 1, 6).cast("int").alias("ym"),
         F.col("last_modified").alias("archive_modified"),
     )
-    ex = ex.withColumn(
-        "marker_key",
-        F.concat(F.lit(names.MARKER_PREFIX), F.col("area"), F.lit("/"),
-                 F.substring(basename(key), 1, 6), F.lit(names.MARKER_SUFFIX)),
-    )
+    marker = F.concat(F.lit(names.MARKER_PREFIX), F.col("area"), F.lit("/"),
+                      F.substring(basename(key), 1, 6), F.lit(names.MARKER_SUFFIX))
     marks = run_markers.select(
         F.col("key").alias("marker_key"), F.col("last_modified").alias("marker_modified")
     )
-    joined = ex.join(marks, "marker_key")
-    return joined.filter(F.col("archive_modified") > F.col("marker_modified")).select(
-        "key", "area", "ym", "archive_modified", "marker_modified"
-    )
+    return ex.withColumn("marker_key", marker).join(marks, "marker_key").drop("marker_key")
 
 
-def markers_after(run_markers: DataFrame, loaded: DataFrame, written_at=None) -> DataFrame:
-    """Markers after a run: existing ones unchanged plus 'Success' for each
-    loaded export (key, area, ym) that had none."""
-    new = loaded.select(
-        names.marker_key(F.col("area"), F.col("ym")).alias("key"),
-        F.lit("Success").alias("body"),
-        (written_at if written_at is not None else F.localtimestamp()).alias("last_modified"),
+def stale_exports(archives: DataFrame, run_markers: DataFrame) -> DataFrame:
+    """Done exports whose archive was uploaded after the month's marker."""
+    return done_exports(archives, run_markers).filter(F.col("archive_modified") > F.col("marker_modified")).select(
+        "key", "area", "ym", "archive_modified", "marker_modified"
     )
-    new = new.join(run_markers.select("key"), "key", "left_anti")
-    return run_markers.select("key", "body", "last_modified").unionByName(new)
 
 
 # Reference SQL (DuckDB dialect) over ``archives`` and ``run_markers`` for

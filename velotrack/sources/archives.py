@@ -11,12 +11,14 @@ that an input batch holds only a few archives.
 
 import io
 import lzma
+import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +58,17 @@ LINES_SCHEMA = T.StructType(
 )
 
 
+def bucket_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The objects stored as files under ``folder``; a key is the path below it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        F.substring("path", len(root) + 2, 1 << 30).alias("key"), F.col("length").alias("size"),
+        F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("last_modified"),
+        "content")
+
+
 def listing(archives: DataFrame) -> DataFrame:
     """key, size, last_modified of every object; content is not read."""
     return archives.select("key", "size", "last_modified")
@@ -164,7 +177,7 @@ def members(archives: DataFrame) -> DataFrame:
     )
 
 
-def _line_batches(key: str, stream: io.BufferedIOBase) -> Iterator[pa.RecordBatch]:
+def _line_batches(key: str, stream: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
     keys, nos, lines = [], [], []
     n = 0
     for raw in stream:
@@ -205,24 +218,41 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield from _line_batches(key, io.BufferedReader(member, 1 << 20))
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, content in zip(batch.column("key").to_pylist(), batch.column("content")):
-            problem, wanted = None, _wanted_member(key)
-            try:
-                with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
-                    for name in dict.fromkeys(zf.namelist()):
-                        with zf.open(name) as member:
-                            if name == wanted:
-                                yield from _line_batches(key, io.BufferedReader(member, 1 << 20))
-                            else:
-                                while member.read(1 << 20):
-                                    pass
-                    if wanted not in zf.namelist():
-                        problem = "no member " + wanted
-            except ZIP_ERRORS as error:
-                problem = str(error) or type(error).__name__
-            yield _lines_batch([key], [0], [problem])
+def _copied(lines: io.BufferedIOBase, out: pa.NativeFile) -> Iterator[bytes]:
+    for raw in lines:
+        out.write(raw)
+        yield raw
+
+
+def _unpack_batches(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for key, content in zip(batch.column("key").to_pylist(), batch.column("content")):
+                problem, wanted, draft = None, _wanted_member(key), None
+                place = f"{root}/{key.rpartition('/')[0]}"
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
+                        for name in dict.fromkeys(zf.namelist()):
+                            with zf.open(name) as member:
+                                if name == wanted:
+                                    store.create_dir(place, recursive=True)
+                                    draft = f"{place}/.{wanted}.{uuid.uuid4().hex}"
+                                    with store.open_output_stream(draft, compression=None) as out:
+                                        yield from _line_batches(key, _copied(io.BufferedReader(member, 1 << 20), out))
+                                else:
+                                    while member.read(1 << 20):
+                                        pass
+                        if draft is None:
+                            problem = "no member " + wanted
+                except ZIP_ERRORS as error:
+                    problem = str(error) or type(error).__name__
+                if draft and problem:
+                    store.delete_file(draft)
+                elif draft:
+                    store.move(draft, f"{place}/{wanted}")
+                yield _lines_batch([key], [0], [problem])
+    return unpack
 
 
 def expand_members(archives: DataFrame) -> DataFrame:
@@ -235,15 +265,18 @@ def expand_members(archives: DataFrame) -> DataFrame:
     return zips.mapInArrow(_expand_batches, LINES_SCHEMA)
 
 
-def unpack_members(archives: DataFrame) -> DataFrame:
+def unpack_members(archives: DataFrame, folder: str) -> DataFrame:
     """As ``expand_members``, inflating every archive once.
 
+    The wanted member is also written as a file, byte for byte, to
+    ``<folder>/<area>/<member>``; it gets that name only when complete.
+
     Each archive also gives a row with line_no 0 whose line is null when all
     its members had correct checksums and the wanted one was there, else what
     was wrong; the lines of such an archive must not be used.
     """
     zips = spread(zip_objects(archives).select("key", "content"))
-    return zips.mapInArrow(_unpack_batches, LINES_SCHEMA)
+    return zips.mapInArrow(_unpack_batches(folder), LINES_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) over an ``archives`` table, year 2024.
