@@ -43,15 +43,18 @@ LOCAL_REPEATS = 3
 BUFFERED_NGRAMS = 4_000_000
 # Sizes in one block of an index list differ by at most this factor.
 BLOCK_RATIO = 1.02
-# Bits of a set's signature; each is the parity of the n-grams that fall on it.
+# Least number of bits in a set's signature; each is the parity of the n-grams that fall on it.
 SIGNATURE_BITS = 1024
 # Copies look up their group's answer in this many parts.
 SALTS = 32
+# Words of 64 bits in the bitmap that tells which texts a step may need.
+BITMAP_WORDS = 1 << 18
 
 
 def signature(grams: np.ndarray) -> np.ndarray:
-    """Parity bits of a set, as 64-bit integers."""
-    counts = np.bincount((grams % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS)
+    """Parity bits of a set, as 64-bit integers; a power of two of them, no fewer than its n-grams."""
+    size = max(SIGNATURE_BITS, 1 << grams.size.bit_length())
+    counts = np.bincount((grams % np.uint64(size)).astype(np.int64), minlength=size)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -123,11 +126,32 @@ def prefixes(docs: DataFrame, words: int, percent: int, grams: np.ndarray, count
     return docs.mapInArrow(cut, "doc_id long, n long, prefix array<long>")
 
 
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``listed``: false only for rows whose doc_id is surely not among ``ids``.
+
+    The ids are folded into a bitmap of fixed size, so it can be broadcast
+    however many there are, and texts that a join would drop are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bitmap = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.withColumn("slot", slot).withColumn("word", F.floor(F.col("slot") / 64))
+    listed = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.join(F.broadcast(bitmap), "word", "left").select(*docs.columns, listed.alias("listed"))
+
+
 def _overlap(n: Column, m: Column, percent: int) -> Column:
     """The least intersection of two similar sets of these sizes."""
     return F.ceil(percent * (n + m) / (100.0 + percent) - 1e-9)
 
 
+def _halved(bits: Column, other: Column) -> Column:
+    """A signature, folded to half its length if it is longer than the other."""
+    half = (F.size(bits) / 2).cast("int")
+    folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > F.size(other), folded).otherwise(bits)
+
+
 def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their signatures do not rule out.
 
@@ -136,8 +160,9 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
-    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
+    a, b = F.col("bits_a"), F.col("bits_b")
+    bits = F.zip_with(_halved(a, b), _halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.coalesce(F.aggregate(bits, F.lit(0), lambda total, count: total + count), F.lit(0))
     n = F.col("n_a") + F.col("n_b")
     return pairs.filter(differ <= n - 2 * _overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
@@ -145,7 +170,8 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = docs.join(ends, "doc_id").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    needed = marked(docs, ends).filter("listed").drop("listed")
+    texts = needed.join(ends, "doc_id").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -177,8 +203,13 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     repeated = described.filter("doc_id is null").groupBy(F.col("h1").alias("word")).agg(F.sum("n").alias("n"))
     order = frequent_words(written(repeated, "frequent_ngrams"), ORDERED_NGRAMS)
 
-    firsts = groups.select(F.col("first").alias("doc_id"))
-    entries = prefixes(docs, words, percent, order.words, order.counts).join(firsts, "doc_id", "left_semi").select(
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    salted = sets.drop("bits").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    copied = groups.filter("copies > 1").select("n", "h1", "h2", "first", salts)
+    copies = written(salted.join(copied, ["n", "h1", "h2", "salt"]).filter("doc_id != first").select("doc_id"), "text_copies")
+    split = marked(docs, copies)
+    firsts = split.filter("not listed").union(split.filter("listed").join(copies, "doc_id", "left_anti")).drop("listed")
+    entries = prefixes(firsts, words, percent, order.words, order.counts).select(
         "doc_id", "n", F.posexplode("prefix").alias("at", "gram")).repartition("gram")
     # Both uses read the same shuffle.
     heads = entries.groupBy("gram").agg(F.min(F.struct("at", "n", "doc_id")).alias("head"), F.count("*").alias("sets"))
@@ -197,9 +228,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     joined = components(links).withColumnRenamed("id", "first")
     answers = groups.join(joined, "first", "left").filter("copies > 1 or component_id is not null").select(
-        "n", "h1", "h2", F.coalesce("component_id", "first").alias("component_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = sets.drop("bits").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+        "n", "h1", "h2", F.coalesce("component_id", "first").alias("component_id"), salts)
     return salted.join(answers, ["n", "h1", "h2", "salt"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
