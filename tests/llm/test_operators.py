@@ -215,6 +215,15 @@ def test_language_scores(spark):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_language_scores_tell_languages_apart(spark):
+    # Two made-up languages without common words; in each, words follow each other at random.
+    languages = [[f"{w}{end}" for w in dict.fromkeys(VOCABULARY[:150])] for end in ("o", "u")]
+    texts = [" ".join(RNG.choices(languages[i % 2], k=600)) for i in range(600)]
+    rows = maxent.train_and_score(documents(spark, texts), F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1").collect()
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert 0.2 < gain < 0.31  # knowing the language halves the choice: log10(2) = 0.301
+
+
 @pytest.mark.parametrize("run", [
     setjoin.similar_groups, mixing.mix_sources, licences.find_licences,
     lambda d: maxent.train_and_score(d, F.lit(True)), lambda d: sketches.edited_fingerprints(d, 3),

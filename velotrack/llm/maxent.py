@@ -1,8 +1,9 @@
 """Score texts with a hashed maximum-entropy language model.
 
 A word's probability is that of its class given the words before it, times
-its share of the class.  Frequent words are put into classes of about equal
-weight, all others into one last class.  The class softmax has hashed features
+its share of the class.  Frequent words are sorted by topic (the words they
+occur with, so each language has its own) and by frequency and cut into classes
+of about equal weight; all other words form one last class.  The class softmax has hashed features
 for the previous word, the previous two, and the words two and three back
 (skip features); it is trained on every training text by stochastic gradient
 steps inside each partition, whose weights are averaged between rounds.
@@ -30,18 +31,23 @@ from velotrack.llm.stored import written
 ship_by_value(__name__)
 
 FREQUENT_WORDS = 250_000
-CLASSES = 48
-FEATURE_ROWS = 1 << 13
+CLASSES = 32
+FEATURE_ROWS = 1 << 15
+# Topics come from which of the most frequent words, the anchors, share a segment of this many tokens.
+TOPICS = 8
+ANCHORS = 512
+SEGMENT = 256
 # Words back that each feature reads.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 ROUNDS = 2
-MINIBATCH = 4096
-STEP = 0.4
+MINIBATCH = 2048
+STEP = 1.0
 # Counts are flushed when a task holds this many words.
 BUFFERED_WORDS = 4_000_000
-# Weight rows travel in blocks; blocks are summed in two stages.
+# Arrays that tasks add up travel in blocks; blocks are summed in two stages.
 BLOCKS = 16
 FAN_IN = 32
+PARTS = "block int, lane int, seen long, change binary"
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
 
 
@@ -117,10 +123,118 @@ def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> Vocabulary
     return Vocabulary(hashes[order], top.column("n").to_numpy()[order], int((n * words).sum()), int(words.sum()), cutoff)
 
 
-def initial_model(vocabulary: Vocabulary, classes: int = CLASSES) -> ClassModel:
+def _in_blocks(change: np.ndarray, seen: int) -> pa.RecordBatch:
+    """A task's share of a sum that ``_summed`` takes over all tasks."""
+    lane = TaskContext.get().partitionId() % FAN_IN
+    blocks = np.array_split(change.astype(np.float32).ravel(), BLOCKS)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(BLOCKS), pa.int32()), pa.array([lane] * BLOCKS, pa.int32()),
+         pa.array([seen] * BLOCKS, pa.int64()), pa.array([block.tobytes() for block in blocks], pa.binary())],
+        ["block", "lane", "seen", "change"])
+
+
+def _summed(parts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """Sum of the tasks' arrays of ``size`` numbers, and of what they have seen."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen, first = 0.0, 0, None
+        for batch in batches:
+            first = first or batch.slice(0, 1).to_pylist()[0]
+            seen += sum(batch.column("seen").to_pylist())
+            for change in batch.column("change"):
+                total = total + np.frombuffer(change.as_buffer(), np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([first["block"]], pa.int32()), pa.array([first["lane"]], pa.int32()), pa.array([seen], pa.int64()),
+             pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["block", "lane", "seen", "change"])
+
+    lanes = parts.groupBy("block", "lane").applyInArrow(add, PARTS)
+    # One row per block, whatever the corpus.
+    blocks = lanes.groupBy("block").applyInArrow(add, PARTS).toArrow().sort_by("block").to_pylist()
+    if not blocks:
+        return np.zeros(size), 0
+    return np.concatenate([np.frombuffer(b["change"], np.float32) for b in blocks]), blocks[0]["seen"]
+
+
+def _anchor_hits(tokens: np.ndarray, at: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segment number of every token, and which segment holds which of the sorted anchors (1 or 0)."""
+    place = np.arange(tokens.size) - np.repeat(at[:-1], np.diff(at))
+    segment = np.cumsum(place % SEGMENT == 0) - 1
+    found = np.minimum(np.searchsorted(anchors, tokens), anchors.size - 1)
+    hit = anchors[found] == tokens
+    hits = np.zeros((segment[-1] + 1, anchors.size), np.float32)
+    hits[segment[hit], found[hit]] = 1
+    return segment, hits
+
+
+def anchor_topics(together: np.ndarray, segments: int, topics: int = TOPICS) -> np.ndarray:
+    """Topic of each anchor, given how many segments hold both of any two.
+
+    Anchors that share segments more often than chance are neighbours; the
+    main directions of that graph are clustered.
+    """
+    share = together.diagonal() / segments
+    link = np.log(np.maximum(together / segments, 1e-12) / np.outer(share, share)).clip(0)
+    np.fill_diagonal(link, 0)
+    places = np.linalg.eigh(link)[1][:, -topics:]
+    places /= np.linalg.norm(places, axis=1, keepdims=True) + 1e-12
+    chosen = [int(share.argmax())]
+    while len(chosen) < topics:  # the next centre is the anchor farthest from all others
+        chosen.append(int((places @ places[chosen].T).max(1).argmin()))
+    centres = places[chosen]
+    for _ in range(30):
+        topic = (places @ centres.T).argmax(1)
+        centres = np.stack([places[topic == t].sum(0) if (topic == t).any() else centres[t] for t in range(topics)])
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12
+    return topic
+
+
+def word_topics(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Topic of each frequent word: the one most of its occurrences in ``docs`` lie in."""
+    order = np.lexsort((vocabulary.words, -vocabulary.counts))
+    anchors = np.sort(vocabulary.words[order[:ANCHORS]])
+    if not anchors.size:
+        return np.zeros(0, np.int64)
+
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, together, segments = WordHasher(), np.zeros((anchors.size, anchors.size)), 0
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hits = _anchor_hits(*_token_stream(part.column("text"), hasher), anchors)[1]
+                together += hits.T @ hits
+                segments += len(hits)
+        if segments:
+            yield _in_blocks(together, segments)
+
+    together, segments = _summed(docs.select("text").mapInArrow(relate, PARTS), anchors.size ** 2)
+    member = np.eye(TOPICS, dtype=np.float32)[anchor_topics(together.reshape(anchors.size, -1), segments)]
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    names = [f"topic_{t}" for t in range(TOPICS)]
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, vocabulary = WordHasher(), Vocabulary(**shared.value)
+        votes = np.zeros((vocabulary.words.size, TOPICS), np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                tokens, at = _token_stream(part.column("text"), hasher)
+                segment, hits = _anchor_hits(tokens, at, anchors)
+                index, known = _positions(tokens, vocabulary)
+                np.add.at(votes.reshape(-1), index[known] * TOPICS + (hits @ member).argmax(1)[segment[known]], 1)
+        seen = np.flatnonzero(votes.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, votes[seen].T)], ["word", *names])
+
+    votes = docs.select("text").mapInArrow(vote, ", ".join(f"{name} long" for name in ["word", *names]))
+    # One row per frequent word.
+    votes = votes.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    shared.unpersist()
+    topic = np.zeros(vocabulary.words.size, np.int64)
+    topic[votes.column("word").to_numpy()] = np.stack([votes.column(name).to_numpy() for name in names]).argmax(0)
+    return topic
+
+
+def initial_model(vocabulary: Vocabulary, topic: np.ndarray, classes: int = CLASSES) -> ClassModel:
     """Classes of about equal root-frequency mass, with the softmax at their overall shares."""
     counts = vocabulary.counts + 0.5
-    order = np.argsort(-counts, kind="stable")
+    order = np.lexsort((vocabulary.words, -counts, topic))
     mass = np.cumsum(np.sqrt(counts[order]))
     number = np.zeros(counts.size + 1, np.int64)
     number[order] = np.minimum(mass / max(mass[-1] if mass.size else 1, 1) * (classes - 1), classes - 2)
@@ -168,64 +282,43 @@ def _class_shares(model: ClassModel, rows: list[np.ndarray]) -> np.ndarray:
     return logits
 
 
-def _gradient_step(model: ClassModel, rows: list[np.ndarray], classes: np.ndarray) -> None:
-    """One minibatch: move each touched weight row against its damped mean gradient."""
+def _gradient_step(model: ClassModel, squares: np.ndarray, rows: list[np.ndarray], classes: np.ndarray) -> None:
+    """One minibatch: move each touched weight row against its gradient, less the more it has moved.
+
+    ``squares`` sums the squared gradients of each row so far.
+    """
     gradient = _class_shares(model, rows)
     gradient[np.arange(classes.size), classes] -= 1
     for r in rows:
         order = np.argsort(r, kind="stable")
-        touched, first, n = np.unique(r[order], return_index=True, return_counts=True)
+        touched, first = np.unique(r[order], return_index=True)
         total = np.add.reduceat(gradient[order], first, axis=0)
-        model.weights[touched] -= STEP * total / (n[:, None] + 8.0)
+        squares[touched] += (total ** 2).sum(1)
+        model.weights[touched] -= STEP * total / np.sqrt(squares[touched] + 1)[:, None]
 
 
 def train_round(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> ClassModel:
     """Gradient steps in every partition from the same start, then the token-weighted mean."""
-    shape, per_block = model.weights.shape, FEATURE_ROWS // BLOCKS
     shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(model)))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, start = Vocabulary(**shared.value[0]), ClassModel(**shared.value[1])
         own, hasher, seen = replace(start, weights=start.weights.copy()), WordHasher(), 0
+        squares = np.zeros(FEATURE_ROWS, np.float32)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
                 index, known = _positions(tokens, vocabulary)
                 classes, rows = own.classes[np.where(known, index, -1)], _features(tokens, at)
                 for i in range(0, tokens.size, MINIBATCH):
-                    _gradient_step(own, [r[i: i + MINIBATCH] for r in rows], classes[i: i + MINIBATCH])
+                    _gradient_step(own, squares, [r[i: i + MINIBATCH] for r in rows], classes[i: i + MINIBATCH])
                 seen += tokens.size
         if seen:
-            change = (own.weights - start.weights) * np.float32(seen)
-            lane = TaskContext.get().partitionId() % FAN_IN
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(BLOCKS), pa.int32()), pa.array([lane] * BLOCKS, pa.int32()),
-                 pa.array([seen] * BLOCKS, pa.int64()),
-                 pa.array([change[b * per_block: (b + 1) * per_block].tobytes() for b in range(BLOCKS)])],
-                ["block", "lane", "seen", "change"])
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen, key = np.zeros(per_block * shape[1], np.float64), 0, None
-        for part in parts:
-            key = key or [part.column("block")[0].as_py(), part.column("lane")[0].as_py()]
-            seen += sum(part.column("seen").to_pylist())
-            for change in part.column("change"):
-                total += np.frombuffer(change.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([seen], pa.int64()),
-             pa.array([total.astype(np.float32).tobytes()])], ["block", "lane", "seen", "change"])
-
-    kind = "block int, lane int, seen long, change binary"
-    changes = docs.select("text").mapInArrow(train, kind).groupBy("block", "lane").applyInArrow(add, kind)
-    weights = model.weights.copy()
-    # BLOCKS * FAN_IN rows at most, whatever the corpus.
-    parts = changes.toArrow().sort_by([("block", "ascending"), ("lane", "ascending")]).to_pylist()
-    seen = sum(p["seen"] for p in parts if p["block"] == 0)
-    for p in parts:
-        block = slice(p["block"] * per_block, (p["block"] + 1) * per_block)
-        weights[block] += np.frombuffer(p["change"], np.float32).reshape(-1, shape[1]) / seen
+            yield _in_blocks((own.weights - start.weights) * np.float32(seen), seen)
+
+    change, seen = _summed(docs.select("text").mapInArrow(train, PARTS), model.weights.size)
     shared.unpersist()
-    return replace(model, weights=weights)
+    return replace(model, weights=model.weights + (change / max(seen, 1)).astype(np.float32).reshape(model.weights.shape))
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> DataFrame:
@@ -284,7 +377,7 @@ def train_and_score(docs: DataFrame, in_training: Column, rounds: int = ROUNDS,
     training = docs.filter(in_training)
     counts = written(count_words(training), "word_counts")
     vocabulary = frequent_words(counts, frequent)
-    model = initial_model(vocabulary)
+    model = initial_model(vocabulary, word_topics(training, vocabulary))
     for number in range(rounds if vocabulary.tokens else 0):
         part = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number
         model = train_round(training.filter(part), vocabulary, model)
