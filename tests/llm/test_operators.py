@@ -215,6 +215,17 @@ def test_language_scores(spark):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_language_words_are_found_at_their_places():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 2, 3000):
+        words = np.unique(rng.integers(0, 1 << 64, size, np.uint64) | np.uint64(1))
+        if size > 2:  # the ends of the range, and words that share their first bits
+            words = np.unique(np.r_[words, np.uint64(0), np.uint64((1 << 64) - 1), np.arange(90, 150, 2, np.uint64)])
+        tokens = np.r_[words, rng.integers(0, 1 << 64, 500, np.uint64), np.arange(200, dtype=np.uint64)]
+        found, known = maxent.WordFinder(words)(tokens)
+        assert (known == np.isin(tokens, words)).all() and (words[found[known]] == tokens[known]).all()
+
+
 def test_language_scores_tell_languages_apart(spark):
     # Two made-up languages without common words; in each, words follow each other at random.
     languages = [[f"{w}{end}" for w in dict.fromkeys(VOCABULARY[:150])] for end in ("o", "u")]

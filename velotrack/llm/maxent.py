@@ -78,6 +78,30 @@ class ClassModel:
     weights: np.ndarray
 
 
+class WordFinder:
+    """Finds word hashes in a sorted array.
+
+    Hashes are spread evenly, so the first bits of one lead to its place or just before it.
+    """
+
+    def __init__(self, words: np.ndarray, bits: int = 20) -> None:
+        self._words, self._shift = words, np.uint64(64 - bits)
+        self._first = np.searchsorted(words, np.arange(1 << bits, dtype=np.uint64) << self._shift)
+
+    def __call__(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each token in the array, and whether it is there."""
+        words, last = self._words, self._words.size - 1
+        if last < 0:
+            return np.zeros(tokens.size, np.int64), np.zeros(tokens.size, bool)
+        found = np.minimum(self._first[tokens >> self._shift], last)
+        behind = np.flatnonzero((found < last) & (words[found] < tokens))
+        while behind.size:
+            found[behind] += 1
+            behind = behind[found[behind] < last]
+            behind = behind[words[found[behind]] < tokens[behind]]
+        return found, words[found] == tokens
+
+
 def _token_stream(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts with their end tokens, and where each text begins."""
     words, at = hasher(texts)
@@ -212,12 +236,12 @@ def word_topics(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, vocabulary = WordHasher(), Vocabulary(**shared.value)
-        votes = np.zeros((vocabulary.words.size, TOPICS), np.int64)
+        find, votes = WordFinder(vocabulary.words), np.zeros((vocabulary.words.size, TOPICS), np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
                 segment, hits = _anchor_hits(tokens, at, anchors)
-                index, known = _positions(tokens, vocabulary)
+                index, known = find(tokens)
                 np.add.at(votes.reshape(-1), index[known] * TOPICS + (hits @ member).argmax(1)[segment[known]], 1)
         seen = np.flatnonzero(votes.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, votes[seen].T)], ["word", *names])
@@ -248,14 +272,6 @@ def initial_model(vocabulary: Vocabulary, topic: np.ndarray, classes: int = CLAS
                       np.zeros((FEATURE_ROWS, classes), np.float32))
 
 
-def _positions(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each token among the frequent words, and whether it is one."""
-    if not vocabulary.words.size:
-        return np.zeros(tokens.size, np.int64), np.zeros(tokens.size, bool)
-    found = np.minimum(np.searchsorted(vocabulary.words, tokens), vocabulary.words.size - 1)
-    return found, vocabulary.words[found] == tokens
-
-
 def _features(tokens: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     """Per feature the weight row of every token; texts do not see each other."""
     back = [tokens]
@@ -304,11 +320,11 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> C
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, start = Vocabulary(**shared.value[0]), ClassModel(**shared.value[1])
         own, hasher, seen = replace(start, weights=start.weights.copy()), WordHasher(), 0
-        squares = np.zeros(FEATURE_ROWS, np.float32)
+        find, squares = WordFinder(vocabulary.words), np.zeros(FEATURE_ROWS, np.float32)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
-                index, known = _positions(tokens, vocabulary)
+                index, known = find(tokens)
                 classes, rows = own.classes[np.where(known, index, -1)], _features(tokens, at)
                 for i in range(0, tokens.size, MINIBATCH):
                     _gradient_step(own, squares, [r[i: i + MINIBATCH] for r in rows], classes[i: i + MINIBATCH])
@@ -332,11 +348,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = Vocabulary(**shared.value[0]), ClassModel(**shared.value[1])
-        hasher, log_counts = WordHasher(), np.log10(vocabulary.counts + 0.5)
+        hasher, find, log_counts = WordHasher(), WordFinder(vocabulary.words), np.log10(vocabulary.counts + 0.5)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
-                index, known = _positions(tokens, vocabulary)
+                index, known = find(tokens)
                 classes, rows = model.classes[np.where(known, index, -1)], _features(tokens, at)
                 scores = np.empty(tokens.size)
                 for i in range(0, tokens.size, MINIBATCH):
