@@ -235,6 +235,18 @@ def test_language_scores_tell_languages_apart(spark):
     assert 0.2 < gain < 0.31  # knowing the language halves the choice: log10(2) = 0.301
 
 
+def test_language_scores_use_two_words_together(spark):
+    # The third word of each triple follows from the first two, but from neither alone.
+    def triple():
+        a, b = RNG.randrange(8), RNG.randrange(8)
+        return f"a{a} b{b} c{(a + b) % 8}"
+
+    texts = [" ".join(triple() for _ in range(300)) for _ in range(600)]
+    rows = maxent.train_and_score(documents(spark, texts), F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1").collect()
+    loss = -sum(r.score for r in rows) / sum(r.n_tokens for r in rows)
+    assert loss < 0.8 * math.log10(8)  # knowing each word's place only gives log10(8)
+
+
 @pytest.mark.parametrize("run", [
     setjoin.similar_groups, mixing.mix_sources, licences.find_licences,
     lambda d: maxent.train_and_score(d, F.lit(True)), lambda d: sketches.edited_fingerprints(d, 3),

@@ -4,9 +4,10 @@ A word's probability is that of its class given the words before it, times
 its share of the class.  Frequent words are sorted by topic (the words they
 occur with, so each language has its own) and by frequency and cut into classes
 of about equal weight; all other words form one last class.  The class softmax
-has hashed features for the previous word (bigram) and for the words two and
-three back (skip features).  It is trained on every training text by stochastic
-gradient steps inside each partition, whose weights are averaged between rounds.
+has hashed features for the previous word, the previous two together, and the
+words two and three back (skip features).  It is trained on every training text
+by stochastic gradient steps inside each partition, whose weights are averaged
+between rounds.
 
 Word counts are exact and cover all training texts.  Frequent words have their
 counts beside the model in each task, limited to ``FREQUENT_WORDS``; the rest
@@ -31,14 +32,14 @@ from velotrack.llm.stored import written
 ship_by_value(__name__)
 
 FREQUENT_WORDS = 250_000
-CLASSES = 16
+CLASSES = 32
 FEATURE_ROWS = 1 << 15
 # Topics come from which of the most frequent words, the anchors, share a segment of this many tokens.
 TOPICS = 8
 ANCHORS = 512
 SEGMENT = 256
-# Words back that each feature reads: the bigram, and two skip features.
-FEATURES = ((1,), (2,), (3,))
+# Words back that each feature reads.
+FEATURES = ((1,), (1, 2), (2,), (3,))
 ROUNDS = 2
 MINIBATCH = 2048
 STEP = 1.0
