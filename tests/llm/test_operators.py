@@ -164,6 +164,15 @@ def test_secret_spans_and_masks(spark):
     assert not any(spans[8:]) and rows[8].masked_text is None
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    # Keys made up for the test.
+    keys = ["qzkvwxjpfhgtbnmrdlcyqwzx", "QZKVWXJPFHGTBNMRDLCYQWZX", "qZkVwXjPfHgTbNmRdLcY", "my-key-qzkvwxjpfhgtbnmrdlcyqwzx"]
+    clean = ["Rechtsschutzversicherungsgesellschaften", "src/main/java/org/apache/commons", "THE-END-OF-THE-WORLD-AS-WE", "-" * 40, "a" * 30]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = credentials.find_secrets(documents(spark, [f"see {t} here" for t in keys + clean]), path).orderBy("doc_id").collect()
+    assert [r.masked_text for r in rows] == ["see [SECRET] here"] * len(keys) + [f"see {t} here" for t in clean]
+
+
 def test_fingerprints(spark):
     base = prose(400)
     half = base.split()[:200]

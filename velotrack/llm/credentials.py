@@ -5,8 +5,7 @@ name, access keys and long hex strings.  A token-efficiency test adds random
 strings that have no known form: ordinary text compresses well under a
 byte-pair vocabulary, random characters do not, so a run with few characters
 per token is suspicious.  Digests of known lengths and identifiers (UUIDs,
-numbers, dotted or path-like names, runs without digits) are left out of that
-test.
+numbers, path-like names of ordinary length) are left out of that test.
 
 Spans are code point positions ``[start, end)``.
 """
@@ -39,7 +38,8 @@ DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 DIGEST = re.compile(r"[0-9a-fA-F]+")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Words and numbers joined by separators, as in slugs, paths and constants.
-NAME = re.compile(r"[/_=+-]*(([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_=+-]+|$))+")
+# Letters that run on as long as a key does may be one.
+NAME = re.compile(r"(?!.*[A-Za-z]{20})[/_=+-]*(([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_=+-]+|$))+")
 MAX_CHARS_PER_TOKEN = 2.0
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,7 +77,7 @@ def random_spans(text: str, known: list[Span], vocabulary: tiktoken.Encoding,
     found = []
     for match in CANDIDATE.finditer(text):
         run, start, end = match[0], match.start(), match.end()
-        if run.isalpha() or not any(c.isdigit() for c in run) or NAME.fullmatch(run) or UUID.fullmatch(run):
+        if NAME.fullmatch(run) or UUID.fullmatch(run):
             continue
         if len(run) in DIGEST_LENGTHS and DIGEST.fullmatch(run):
             continue
