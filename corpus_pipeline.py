@@ -22,8 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
-    copies = setjoin.similar_groups(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = setjoin.similar_groups(docs).groupBy("doc_id").agg(F.max("component_id").alias("highest"))
+    # A doc_id may stand for several texts; it stays if one of them is no copy.
+    copies = groups.filter("highest < doc_id").select("doc_id")
+    return setjoin.without_repeats(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

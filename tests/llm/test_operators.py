@@ -77,6 +77,16 @@ def test_similar_groups_equal_brute_force(spark):
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_repeated_rows_get_the_results_of_one(spark):
+    first, other = prose(200), prose(200)
+    rows = [(4, first), (4, first), (9, f"{first} end"), (9, f"{first} end"), (9, other), (2, f"{other} end"), (7, None), (7, None), (8, prose(50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in setjoin.similar_groups(docs).collect())
+    sizes = [len({tuple(words[i: i + 5]) for i in range(len(words) - 4)}) for words in ((t or "").split() for _, t in rows)]
+    assert found == sorted((i, n, c) for (i, _), n, c in zip(rows, sizes, [4, 4, 4, 4, 2, 2, 7, 7, 8]))
+    assert setjoin.without_repeats(docs).count() == 6
+
+
 def test_licence_families(spark):
     lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "My driving licence expired."]
     docs = documents(spark, [prose(30) + "\n" + line + "\n" + prose(30) for line in lines] + ODD)
@@ -244,6 +254,14 @@ def test_language_scores_tell_languages_apart(spark):
     assert 0.2 < gain < 0.31  # knowing the language halves the choice: log10(2) = 0.301
 
 
+def test_language_scores_of_repeated_rows(spark):
+    texts = [f"{prose(30)} rare{i} word{i}" for i in range(40)]
+    docs = documents(spark, texts)
+    rows = maxent.train_and_score(docs.union(docs.filter("doc_id < 5")), F.col("doc_id") >= 5, frequent=20).collect()
+    assert len(rows) == 45 and len(set(rows)) == 40
+    assert all(r.n_known <= r.n_tokens == 33 for r in rows)
+
+
 def test_language_scores_use_two_words_together(spark):
     # The third word of each triple follows from the first two, but from neither alone.
     def triple():

@@ -342,7 +342,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     """Per row of ``docs`` (doc_id, text): n_tokens, n_known, base_score and score.
 
     ``base_score`` is the log probability under the smoothed word counts alone.
-    A null text is an empty one, a single end token.  ``doc_id`` must be unique.
+    A null text is an empty one, a single end token.  Repeated rows
+    get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(model)))
     kind = "doc_id long, n_tokens long, n_frequent long, base double, class double, rare array<long>"
@@ -370,12 +371,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
                      pa.ListArray.from_arrays(pa.array(rare_at), pa.array(tokens[~known].view(np.int64)))],
                     ["doc_id", "n_tokens", "n_frequent", "base", "class", "rare"])
 
-    scored = written(docs.select("doc_id", "text").mapInArrow(score, kind), "word_scores")
-    rare = scored.select("doc_id", F.explode("rare").alias("word"))
-    rare = rare.join(counts.filter(F.col("n") < vocabulary.cutoff), "word", "left").groupBy("doc_id").agg(
+    # Once written, row numbers stay the same; doc_ids may repeat.
+    scored = docs.select("doc_id", "text").mapInArrow(score, kind).withColumn("row", F.monotonically_increasing_id())
+    scored = written(scored, "word_scores")
+    rare = scored.select("row", F.explode("rare").alias("word"))
+    rare = rare.join(counts.filter(F.col("n") < vocabulary.cutoff), "word", "left").groupBy("row").agg(
         F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"))
     rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("base") + rare_log - F.col("n_tokens") * vocabulary.floor).alias("base_score"),

@@ -186,16 +186,46 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
     return texts.mapInArrow(compare, "a long, b long")
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """The doc_ids that more than one row has."""
+    counts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    return written(counts.filter("rows > 1").select("doc_id"), "repeated_ids")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row per doc_id and text; only rows that may share their doc_id are shuffled."""
+    split = marked(docs, repeated_ids(docs))
+    return split.filter("not listed").union(split.filter("listed").dropDuplicates(["doc_id", "text"])).drop("listed")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of (doc_id, text): n_shingles and component_id.
 
     Two texts link when their sets' intersection is at least ``percent`` of
     their union; ``component_id`` is the smallest doc_id reachable by links.
     A text with fewer than ``words`` words counts as one n-gram; a null or
-    blank text has an empty set and links with nothing.  ``doc_id`` must be
-    unique; rows without one are left out.
+    blank text has an empty set and links with nothing.  Repeated rows
+    get equal results, and other texts under the same doc_id results of their
+    own; rows without a doc_id are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    repeated = repeated_ids(docs)
+    if repeated.isEmpty():
+        return _groups_by_id(docs, words, percent)
+    # Rows that share their doc_id are told apart by their texts.
+    keyed = marked(docs, repeated).withColumn("key", F.when(F.col("listed"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    once = written(keyed.filter("listed").select("key", "text").distinct(), "repeated_texts")
+    once = keyed.filter("not listed").select("key", "text").union(once).withColumnRenamed("key", "doc_id")
+    groups = _groups_by_id(once, words, percent).select(F.col("doc_id").alias("key"), "n_shingles", F.col("component_id").alias("group"))
+    rows = keyed.select("key", "doc_id").join(groups, "key").withColumn("salt", F.monotonically_increasing_id() % SALTS)
+    rows = written(rows, "repeated_groups")
+    lowest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id")).select(
+        "group", "component_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    return rows.join(lowest, ["group", "salt"]).select("doc_id", "n_shingles", "component_id")
+
+
+def _groups_by_id(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``similar_groups`` of (doc_id, text) where every doc_id occurs once."""
     described = written(describe_sets(docs, words), "text_sets")
     sets = described.filter("doc_id is not null")
     groups = written(sets.filter("n > 0").groupBy("n", "h1", "h2").agg(
