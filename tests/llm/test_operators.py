@@ -53,6 +53,23 @@ def test_quality_classifier_on_held_out_rows(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_quality_of_very_long_texts(spark):
+    rng = np.random.default_rng(4)
+
+    def text(size, junk):
+        # Random words, so that a long text has nearly every feature.
+        words = rng.integers(97, 123, (size // 8, 7), np.uint8).view("S7").ravel().astype(str)
+        words[rng.random(words.size) < 0.3] = "junk###" if junk else "wellput"
+        return " ".join(words)
+
+    texts = [text(4000, i % 2) for i in range(300)] + [text(3_000_000, i % 2) for i in range(6)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, quality int")
+    scored = quality.score_quality(docs, quality.train_quality(docs, labels)).filter("doc_id >= 300").orderBy("doc_id").collect()
+    assert [r.quality_score > 0.9 for r in scored] == [True, False] * 3
+    assert all(r.quality_score < 0.1 for r in scored[1::2])
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = list(ODD)
     for _ in range(25):

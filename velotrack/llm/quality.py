@@ -3,7 +3,9 @@
 Each text becomes the set of its hashed words, word pairs and byte
 four-grams; pairs that repeat one word share features of their own.  A feature's indicator is scaled by the log ratio of its smoothed
 frequency in good and in bad texts, and a linear support-vector model is fit
-on the scaled indicators by dual coordinate descent.  A logistic curve, fit on
+on the scaled indicators by dual coordinate descent.  A long text would have
+nearly every feature, so it is read in pieces that together cover it, and
+stands for the mean of their scaled indicators.  A logistic curve, fit on
 labelled rows that the model did not see, turns margins into scores from 0 to 1.
 
 The model is fit on at most ``max_rows`` labelled rows, chosen by a hash of
@@ -26,6 +28,8 @@ ship_by_value(__name__)
 
 MAX_ROWS = 10_000
 FEATURE_BITS = 17
+# Longest piece of a text, in bytes, whose features are taken together.
+PIECE_BYTES = 1 << 13
 # The first features tell which share of the word pairs, in steps of 1/640,
 # repeats one word.
 ECHO_LEVELS = 64
@@ -40,18 +44,18 @@ class QualityModel:
     slope: float
     offset: float
 
-    def score(self, features: np.ndarray) -> float:
-        return float(self.scores(np.array([self.margin(features)]))[0])
-
-    def margin(self, features: np.ndarray) -> float:
-        return float(self.weights[features].sum() / max(features.size, 1) ** 0.5 + self.intercept)
+    def margin(self, features: np.ndarray, scale: np.ndarray) -> float:
+        return float((self.weights[features] * scale).sum() + self.intercept)
 
     def scores(self, margins: np.ndarray) -> np.ndarray:
         return 1.0 / (1.0 + np.exp(-np.clip(self.slope * margins + self.offset, -60, 60)))
 
 
-def text_features(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
-    """Per text its distinct feature numbers, ascending; none for an empty text."""
+def text_features(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text its distinct feature numbers, ascending, and their scale; none for an empty text.
+
+    The scale is a single number for a text of one piece, else one per feature.
+    """
     words, at = hasher(texts)
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
     echoes = np.r_[0, np.cumsum(words[:-1] == words[1:])] if words.size else np.zeros(1, int)
@@ -59,22 +63,35 @@ def text_features(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     words, pairs = (words >> shift).astype(np.int32), (pairs >> shift).astype(np.int32)
     seen = np.zeros(1 << FEATURE_BITS, bool)
     for text, a, b in zip(texts, at[:-1].tolist(), at[1:].tolist()):
-        raw = np.frombuffer((text.as_py() or "").encode(), np.uint8).astype(np.uint32)
-        seen[words[a:b]] = True
-        seen[pairs[a: max(a, b - 1)]] = True
-        if raw.size >= 4:
-            grams = raw[:-3] | raw[1:-2] << 8 | raw[2:-1] << 16 | raw[3:] << 24
-            seen[grams * np.uint32(2654435769) >> np.uint32(32 - FEATURE_BITS)] = True
-        repeats = int(echoes[b - 1] - echoes[a]) if b - a > 1 else 0
-        seen[: ECHO_LEVELS * 10 * repeats // max(b - a, 1)][:ECHO_LEVELS] = True
-        found = np.flatnonzero(seen)
-        seen[found] = False
-        yield found.astype(np.int32)
-
-
-def fit_model(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: int = 12,
+        data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+        pieces = max(1, -(-data.size // PIECE_BYTES))
+        total = np.zeros(seen.size if pieces > 1 else 0, np.float32)
+        for piece in range(pieces):
+            first, last = (a + (b - a) * i // pieces for i in (piece, piece + 1))
+            # Pairs and four-grams that begin in a piece belong to it.
+            raw = data[data.size * piece // pieces: data.size * (piece + 1) // pieces + 3 * (piece + 1 < pieces)].astype(np.uint32)
+            inner = min(last, b - 1)
+            seen[words[first:last]] = True
+            seen[pairs[first: max(first, inner)]] = True
+            if raw.size >= 4:
+                grams = raw[:-3] | raw[1:-2] << 8 | raw[2:-1] << 16 | raw[3:] << 24
+                seen[grams * np.uint32(2654435769) >> np.uint32(32 - FEATURE_BITS)] = True
+            repeats = int(echoes[inner] - echoes[first]) if inner > first else 0
+            seen[: ECHO_LEVELS * 10 * repeats // max(last - first, 1)][:ECHO_LEVELS] = True
+            found = np.flatnonzero(seen)
+            seen[found] = False
+            scale = np.float32(1 / max(found.size, 1) ** 0.5)
+            if pieces > 1:
+                total[found] += scale / pieces
+        if pieces > 1:
+            found = np.flatnonzero(total)
+            scale = total[found]
+        yield found.astype(np.int32), np.atleast_1d(scale)
+
+
+def fit_model(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cost: float = 1.0, epochs: int = 12,
               calibration_share: float = 0.25) -> QualityModel:
-    """Fit on feature sets and 0/1 labels; without both labels the score is constant."""
+    """Fit on features with their scales and 0/1 labels; without both labels the score is constant."""
     labels = np.asarray(labels, int)
     size = 1 << FEATURE_BITS
     if labels.size == 0 or labels.min() == labels.max():
@@ -88,11 +105,13 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epo
         train = calibration = order
     counts = np.ones((2, size))
     for i in train:
-        counts[labels[i], rows[i]] += 1
+        features, scale = rows[i]
+        # A feature that only some pieces have counts for less.
+        counts[labels[i], features] += scale / scale.max(initial=1e-9)
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     weights, intercept = _descend(rows, labels, train, ratio, cost, epochs, rng)
     model = QualityModel((weights * ratio).astype(np.float32), intercept, 1.0, 0.0)
-    margins = np.array([model.margin(rows[i]) for i in calibration])
+    margins = np.array([model.margin(*rows[i]) for i in calibration])
     slope, offset = _fit_curve(margins, labels[calibration])
     return QualityModel(model.weights, intercept, slope, offset)
 
@@ -100,18 +119,18 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epo
 def _descend(rows, labels, train, ratio, cost, epochs, rng) -> tuple[np.ndarray, float]:
     """Dual coordinate descent for the squared hinge loss on unit-scaled rows."""
     sign = 2.0 * labels - 1
-    scale = {i: 1 / max(rows[i].size, 1) ** 0.5 for i in train}
-    norm = {i: float((ratio[rows[i]] ** 2).sum() * scale[i] ** 2 + 1 + 0.5 / cost) for i in train}
+    norm = {i: float(((ratio[rows[i][0]] * rows[i][1]) ** 2).sum() + 1 + 0.5 / cost) for i in train}
     dual = dict.fromkeys(train.tolist(), 0.0)
     weights, intercept = np.zeros(ratio.size), 0.0
     for _ in range(epochs):
         for i in rng.permutation(train).tolist():
-            x = ratio[rows[i]] * scale[i]
-            gradient = sign[i] * (weights[rows[i]] @ x + intercept) - 1 + 0.5 / cost * dual[i]
+            features, scale = rows[i]
+            x = ratio[features] * scale
+            gradient = sign[i] * (weights[features] @ x + intercept) - 1 + 0.5 / cost * dual[i]
             new = max(dual[i] - gradient / norm[i], 0.0)
             if new != dual[i]:
                 step = (new - dual[i]) * sign[i]
-                weights[rows[i]] += step * x
+                weights[features] += step * x
                 intercept += step
                 dual[i] = new
     return weights, intercept
@@ -148,15 +167,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
         hasher = WordHasher()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found = [f.tobytes() for f in text_features(part.column("text"), hasher)]
+                found = [(f.tobytes(), scale.tobytes()) for f, scale in text_features(part.column("text"), hasher)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("quality"), pa.array(found, pa.binary())],
-                    ["doc_id", "quality", "features"])
+                    [part.column("doc_id"), part.column("quality"), *(pa.array(column, pa.binary()) for column in zip(*found))],
+                    ["doc_id", "quality", "features", "scale"])
 
     # max_rows bounds what reaches the driver.
-    found = rows.mapInArrow(features, "doc_id long, quality int, features binary").toArrow().sort_by("doc_id")
-    sets = [np.frombuffer(b, np.int32) for b in found.column("features").to_pylist()]
-    return fit_model(sets, found.column("quality").to_numpy())
+    found = rows.mapInArrow(features, "doc_id long, quality int, features binary, scale binary").toArrow().sort_by("doc_id")
+    rows = [(np.frombuffer(features, np.int32), np.frombuffer(scale, np.float32))
+            for features, scale in zip(*(found.column(name).to_pylist() for name in ("features", "scale")))]
+    return fit_model(rows, found.column("quality").to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -172,7 +192,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         hasher = WordHasher()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                margins = np.array([model.margin(f) for f in text_features(part.column("text"), hasher)])
+                margins = np.array([model.margin(*f) for f in text_features(part.column("text"), hasher)])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(model.scores(margins))], schema.names)
 
