@@ -111,6 +111,14 @@ def test_licence_families(spark):
     assert found == {0: "mit", 1: "apache", 2: "unknown"}
 
 
+def test_licence_notices_that_are_wrapped_or_share_a_line(spark):
+    texts = ["// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy was not given, ask.",
+             f"{prose(60)} Released under the MIT License. {prose(50)} Licensed under the Apache License, Version 2.0. {prose(60)}",
+             "Available under CC BY-SA 4.0", f"{prose(30)}\n\n{prose(9)} software {prose(9)}"]
+    found = sorted((r.doc_id, r.line, r.family) for r in licences.find_licences(documents(spark, texts + [prose(300)] * 9)).collect())
+    assert found == [(0, 0, "mozilla"), (0, 1, "mozilla"), (1, 0, "apache"), (1, 0, "mit"), (2, 0, "creative_commons")]
+
+
 def test_source_mix_reaches_its_targets(spark):
     texts = [prose(20) for _ in range(3000)] + ODD
     docs = documents(spark, texts, ["a", "b", "c", None])

@@ -1,6 +1,7 @@
 """Find licence notices and name their family, with Spark's own functions only.
 
-Passages that speak of licensing are classified by a logistic regression over
+Line ends within a paragraph do not matter, so wrapped notices are read whole.
+Passages with words of the notices are classified by a logistic regression over
 hashed words and word pairs, trained on the notices below, on shortened
 versions of them, and on ordinary passages of the corpus.  A passage whose
 best family is less likely than a cutoff is ``unknown``; the cutoff is set on
@@ -8,6 +9,8 @@ ordinary passages so that at most one in a hundred passes.  A family also
 needs a notice of its own that shares enough word pairs with the passage.
 """
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -56,15 +59,51 @@ OTHER = [
     "licensed under the terms of our shop", "released under the name of the band", "without warranty of any kind",
 ]
 UNKNOWN = "unknown"
-# Every notice has one of these, so passages without them cannot be confirmed.
+# Lines with one of these speak of licensing, whether or not a notice confirms it.
 MARKS = ("licen", "permission", "redistribut")
 
+# Long runs hold whole notices; short ones tell neighbouring notices apart.
 PASSAGE_WORDS = 40
-PASSAGE_STEP = 20
+SHORT_WORDS = 8
 FEATURES = 1 << 14
 ORDINARY_ROWS = 2000
 PASSING_SHARE = 0.01
 TEMPLATE_SHARE = 0.5
+# Words that most English texts have; they tell a notice only where no other word does.
+COMMON_WORDS = {"a", "and", "any", "are", "by", "except", "file", "in", "is", "it", "may", "not", "of", "or", "person", "source",
+                "style", "subject", "terms", "the", "this", "to", "under", "use", "version", "with", "work", "you"}
+
+
+def _notice_pairs(notice: str) -> set[tuple[str, str]]:
+    words = re.findall(r"[^\W_]+", notice.lower())
+    return set(zip(words, words[1:]))
+
+
+def _notice_words() -> list[str]:
+    """Words of which every passage that a notice can confirm has at least one."""
+    chosen = set()
+    for notice in (notice for notices in NOTICES.values() for notice in notices):
+        pairs = _notice_pairs(notice)
+        while len(left := [p for p in pairs if not chosen & set(p)]) >= TEMPLATE_SHARE * len(pairs):
+            # Long words are rarer in other texts.
+            chosen.add(max({word for p in left for word in p},
+                           key=lambda w: (w not in COMMON_WORDS, sum(w in p for p in left) * len(w), w)))
+    return sorted(chosen)
+
+
+def _own_pairs() -> dict[str, list[str]]:
+    """Per family the word pairs that no other family's notices have."""
+    pairs = {name: set().union(*map(_notice_pairs, notices)) for name, notices in NOTICES.items()}
+    return {name: sorted(" ".join(p) for p in own - set().union(*(pairs[n] for n in pairs if n != name)))
+            for name, own in pairs.items()}
+
+
+NOTICE_WORDS = _notice_words()
+OWN_PAIRS = _own_pairs()
+
+
+def _speaks(text: Column) -> Column:
+    return text.contains(MARKS[0]) | text.contains(MARKS[1]) | text.contains(MARKS[2])
 
 
 def _words(text: Column) -> Column:
@@ -76,19 +115,36 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def passages(docs: DataFrame, every: bool = False) -> DataFrame:
-    """(doc_id, line, word, words): overlapping runs of words of each line, those with a mark or all."""
-    def marked(text: Column) -> Column:
-        low = F.lower(text)
-        return F.lit(True) if every else low.contains(MARKS[0]) | low.contains(MARKS[1]) | low.contains(MARKS[2])
+def _tokens(text: Column) -> Column:
+    """(word, line) of all words; a line without words gives one empty word, which ends a paragraph."""
+    def numbered(line: Column, number: Column) -> Column:
+        words = _words(line)
+        return F.transform(F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(""))),
+                           lambda word: F.struct(word.alias("word"), number.alias("line")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), numbered))
 
-    lines = docs.filter(F.col("text").isNotNull() & marked(F.col("text"))).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.filter(marked(F.col("text"))).select("doc_id", "line", _words(F.col("text")).alias("words"))
-    last = F.greatest(F.size("words") - PASSAGE_STEP, F.lit(1))
-    runs = lines.select("doc_id", "line", "words", F.explode(F.sequence(F.lit(1), last, F.lit(PASSAGE_STEP))).alias("word"))
-    runs = runs.select("doc_id", "line", "word", F.slice("words", F.col("word"), PASSAGE_WORDS).alias("words"))
-    return runs.filter(marked(F.array_join("words", " ")) & (F.size("words") > 0))
+
+def passages(docs: DataFrame, every: bool = False) -> DataFrame:
+    """(doc_id, tokens, words): overlapping runs of words and single lines, those with a mark or all."""
+    def marked(tokens: Column) -> Column:
+        return F.lit(True) if every else F.exists(tokens, lambda t: t["word"].isin(*NOTICE_WORDS) | _speaks(t["word"]))
+
+    def runs(length: int) -> Column:
+        step = length // 2
+        starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - step, F.lit(1)), F.lit(step))
+        return F.filter(F.transform(starts, lambda start: F.slice("tokens", start, length)), marked)
+
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, number: F.transform(
+        _words(line), lambda word: F.struct(word.alias("word"), number.alias("line")))), marked)
+    short = F.filter(lines, lambda line: F.size(line) <= PASSAGE_WORDS)
+    texts = docs.filter("text is not null")
+    if not every:
+        whole_words = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(NOTICE_WORDS)})(?![\p{{L}}\p{{N}}])"
+        texts = texts.filter(_speaks(F.lower("text")) | F.lower("text").rlike(whole_words))
+    texts = texts.select("doc_id", "text", _tokens(F.col("text")).alias("tokens"))
+    found = texts.select("doc_id", F.explode(F.concat(short, *map(runs, (PASSAGE_WORDS, SHORT_WORDS)))).alias("tokens"))
+    return found.withColumn("words", F.filter(F.col("tokens.word"), lambda word: word != "")).filter(F.size("words") > 0)
 
 
 def _featured(rows: DataFrame) -> DataFrame:
@@ -116,7 +172,7 @@ def train_families(docs: DataFrame):
     known = known.select("label", F.explode(parts).alias("words"))
     chosen = docs.select("doc_id", "text").filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_ROWS // 2)
     ordinary = passages(chosen, every=True).filter(~F.array_join("words", " ").contains(MARKS[0]))
-    ordinary = ordinary.orderBy(F.xxhash64("doc_id", "line", "word")).limit(ORDINARY_ROWS)
+    ordinary = ordinary.orderBy(F.xxhash64("doc_id", "tokens")).limit(ORDINARY_ROWS)
     ordinary = written(ordinary.select(F.lit(float(len(NOTICES))).alias("label"), "words",
                                        F.pmod(F.xxhash64("words"), F.lit(2)).alias("half")), "ordinary_passages")
     # The notices and ORDINARY_ROWS bound these rows, so one task holds them through all iterations.
@@ -141,18 +197,37 @@ def _template_share(words: Column, family: Column) -> Column:
     return result
 
 
+def _notice_lines(tokens: Column, family: Column) -> Column:
+    """Lines with word pairs that only this family's notices have."""
+    count = F.greatest(F.size(tokens) - 1, F.lit(0))
+    own = F.create_map(*(part for name, pairs in OWN_PAIRS.items() for part in (F.lit(name), F.array(*map(F.lit, pairs)))))[family]
+    spots = F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.when(
+        F.array_contains(own, F.concat_ws(" ", a["word"], b["word"])), F.array(a["line"], b["line"])))
+    return F.array_distinct(F.flatten(F.filter(spots, lambda lines: lines.isNotNull())))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
-    """One row per line of (doc_id, text) that speaks of licensing: line, family, likely, template_share.
+    """Lines of (doc_id, text) that speak of licensing: line, family, likely, template_share.
 
-    ``family`` is ``unknown`` where the classifier is unsure or no notice
-    confirms it.  Null and empty texts give no rows; repeated rows give
-    repeated lines only once.
+    A line has one row for every family whose notice, or part of one, stands
+    in it.  If there is none, but the line speaks of licences or permissions,
+    ``family`` is ``unknown``.  Null and empty texts give no rows; repeated
+    rows give repeated lines only once.
     """
     model, cutoff = train_families(docs)
-    rows = _best(model.transform(_featured(passages(docs))))
-    rows = rows.withColumn("template_share", _template_share(F.col("words"), F.col("family")))
+    rows = passages(docs)
+    rows = _best(model.transform(_featured(rows)))
+    rows = rows.withColumn("template_share", _template_share(F.col("tokens.word"), F.col("family")))
     sure = (F.col("likely") >= cutoff) & (F.col("template_share") >= TEMPLATE_SHARE)
-    best = F.max(F.struct(sure.alias("sure"), "likely", "template_share", "family")).alias("best")
-    return rows.groupBy("doc_id", "line").agg(best).select(
-        "doc_id", "line", F.when(F.col("best.sure"), F.col("best.family")).otherwise(UNKNOWN).alias("family"),
-        "best.likely", "best.template_share")
+    spoken = F.transform(F.filter("tokens", lambda t: _speaks(t["word"])), lambda t: t["line"])
+    rows = rows.select("doc_id", "likely", "template_share", "family", F.when(sure, _notice_lines(F.col("tokens"), F.col("family"))).alias("own"),
+                       F.array_distinct(spoken).alias("spoken"))
+    known = F.coalesce(F.size("own") > 0, F.lit(False))
+    rows = rows.select("doc_id", F.when(known, F.col("family")).otherwise(UNKNOWN).alias("family"), "likely", "template_share",
+                       F.explode(F.when(known, F.col("own")).otherwise(F.col("spoken"))).alias("line"))
+    best = rows.groupBy("doc_id", "line", "family").agg(F.max(F.struct("likely", "template_share")).alias("best"))
+    found = best.groupBy("doc_id", "line").agg(F.collect_list(F.struct("family", "best")).alias("found"))
+    # A line has at most one entry per family.
+    stated = F.filter("found", lambda f: (f["family"] != UNKNOWN) | (F.size("found") == 1))
+    return found.select("doc_id", "line", F.explode(stated).alias("f")).select(
+        "doc_id", "line", "f.family", "f.best.likely", "f.best.template_share")
