@@ -177,7 +177,7 @@ def train_families(docs: DataFrame):
                                        F.pmod(F.xxhash64("words"), F.lit(2)).alias("half")), "ordinary_passages")
     # The notices and ORDINARY_ROWS bound these rows, so one task holds them through all iterations.
     rows = written(known.union(ordinary.filter("half = 0").select("label", "words")).coalesce(1), "licence_training")
-    model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=30).fit(_featured(rows).coalesce(1))
+    model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60).fit(_featured(rows).coalesce(1))
     rest = _best(model.transform(_featured(ordinary.filter("half = 1"))))
     cutoff = rest.agg(F.percentile("likely", F.lit(1 - PASSING_SHARE))).first()[0]
     return model, max(cutoff or 0.0, 0.5)
