@@ -9,6 +9,7 @@ ordinary passages so that at most one in a hundred passes.  A family also
 needs a notice of its own that shares enough word pairs with the passage.
 """
 
+import math
 import re
 
 from pyspark.ml.classification import LogisticRegression
@@ -91,6 +92,16 @@ def _notice_words() -> list[str]:
     return sorted(chosen)
 
 
+def _pair_pattern() -> str:
+    """Matches every text that a notice can confirm: one of its word pairs, without as many common ones as may be missed."""
+    kept = set()
+    for notice in (notice for notices in NOTICES.values() for notice in notices):
+        pairs = sorted(_notice_pairs(notice), key=lambda p: (sum(w not in COMMON_WORDS for w in p), sum(map(len, p)), p))
+        kept.update(pairs[math.ceil(TEMPLATE_SHARE * len(pairs)) - 1:])
+    pairs = "|".join(rf"{a}[^\p{{L}}\p{{N}}]+{b}" for a, b in sorted(kept))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{pairs})(?![\p{{L}}\p{{N}}])"
+
+
 def _own_pairs() -> dict[str, list[str]]:
     """Per family the word pairs that no other family's notices have."""
     pairs = {name: set().union(*map(_notice_pairs, notices)) for name, notices in NOTICES.items()}
@@ -99,6 +110,7 @@ def _own_pairs() -> dict[str, list[str]]:
 
 
 NOTICE_WORDS = _notice_words()
+NOTICE_PAIR = _pair_pattern()
 OWN_PAIRS = _own_pairs()
 
 
@@ -140,8 +152,7 @@ def passages(docs: DataFrame, every: bool = False) -> DataFrame:
     short = F.filter(lines, lambda line: F.size(line) <= PASSAGE_WORDS)
     texts = docs.filter("text is not null")
     if not every:
-        whole_words = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(NOTICE_WORDS)})(?![\p{{L}}\p{{N}}])"
-        texts = texts.filter(_speaks(F.lower("text")) | F.lower("text").rlike(whole_words))
+        texts = texts.filter(_speaks(F.lower("text")) | F.lower("text").rlike(NOTICE_PAIR))
     texts = texts.select("doc_id", "text", _tokens(F.col("text")).alias("tokens"))
     found = texts.select("doc_id", F.explode(F.concat(short, *map(runs, (PASSAGE_WORDS, SHORT_WORDS)))).alias("tokens"))
     return found.withColumn("words", F.filter(F.col("tokens.word"), lambda word: word != "")).filter(F.size("words") > 0)
