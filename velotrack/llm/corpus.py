@@ -1,11 +1,14 @@
 """Jobs over the stored text, page and vector tables, each ``job(spark, data_dir)``."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrack.llm import credentials, licences, maxent, mixing, packing, quality, setjoin, sketches, vectors, warc
+from velotrack.llm import (
+    credentials, languages, licences, manifest, maxent, mixing, packing, quality, setjoin, sketches, vectors, warc,
+)
 from velotrack.session import run_folder
 from velotrack.sources.tables import read_table
 
@@ -97,3 +100,31 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of all documents that speak of licensing, with the licence family."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four of five folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = languages.identify_languages(docs, languages.language_profiles(docs.filter(_fold() != 0)))
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("confidence").alias("score"))
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle tree over all documents, and an audit by proof of a copy in which some texts lost their capitals.
+
+    Every fifth document, by the checksum of its id, is checked as it would be
+    with its text in lower case; the others are checked as they are.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = manifest.row_digest(*[lowered if name == "text" else F.col(name) for name in MANIFEST_COLUMNS])
+    docs = read_table(spark, data_dir, "documents").withColumn("copied", F.when(_fold() == 0, copied))
+    tree = manifest.build_manifest(docs, MANIFEST_COLUMNS, "source", "doc_id", keep=("copied",))
+    folded = manifest.fold(F.coalesce("copied", "leaf"), F.col("path"))
+    rows = tree.rows.select(
+        "doc_id", "leaf", "subroot", F.lit(tree.root).alias("root"),
+        F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
