@@ -1,13 +1,13 @@
 """Jobs over the stored text, page and vector tables, each ``job(spark, data_dir)``."""
 
+import hashlib
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.llm import (
-    credentials, languages, licences, manifest, maxent, mixing, packing, quality, setjoin, sketches, vectors, warc,
+    credentials, dialogue, languages, licences, manifest, maxent, mixing, packing, quality, setjoin, sketches, vectors, warc,
 )
 from velotrack.session import run_folder
 from velotrack.sources.tables import read_table
@@ -113,18 +113,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
-def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merkle tree over all documents, and an audit by proof of a copy in which some texts lost their capitals.
+def audited_manifest(docs: DataFrame) -> DataFrame:
+    """Merkle tree over all documents, and a check by proof of what was received of them.
 
-    Every fifth document, by the checksum of its id, is checked as it would be
-    with its text in lower case; the others are checked as they are.
+    ``docs`` also holds ``received_text``.  Each row's digest is worked out again
+    with that text and folded with its siblings; it is verified if that gives the root.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    copied = manifest.row_digest(*[lowered if name == "text" else F.col(name) for name in MANIFEST_COLUMNS])
-    docs = read_table(spark, data_dir, "documents").withColumn("copied", F.when(_fold() == 0, copied))
-    tree = manifest.build_manifest(docs, MANIFEST_COLUMNS, "source", "doc_id", keep=("copied",))
-    folded = manifest.fold(F.coalesce("copied", "leaf"), F.col("path"))
+    received = manifest.row_digest(*[F.col("received_text" if name == "text" else name) for name in MANIFEST_COLUMNS])
+    tree = manifest.build_manifest(docs.withColumn("received", F.unhex(received)), MANIFEST_COLUMNS, "source", "doc_id", keep=("received",))
     rows = tree.rows.select(
         "doc_id", "leaf", "subroot", F.lit(tree.root).alias("root"),
-        F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+        F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"),
+        manifest.fold(F.lower(F.hex("received")), F.col("path")).alias("folded_root"))
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What it took to repair each conversation; one of ``conversations`` without turns is sound and empty."""
+    reports = dialogue.repair_reports(dialogue.repair_conversations(turns)).withColumnRenamed("conv_id", "_conv")
+    ids = conversations.select("conv_id").distinct()
+    found = ids.join(reports, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
+    return found.fillna(0).fillna("", ["audit"]).fillna(hashlib.sha256().hexdigest(), ["repaired_sha256"])
