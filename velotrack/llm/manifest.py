@@ -11,6 +11,7 @@ Digests are lower-case hex SHA-256 and are hashed as that text.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from velotrack.llm.ordering import numbered
 from velotrack.llm.stored import written
 
 FAN_OUT = 16
-_STEP = "struct<left:string,right:string>"
 
 
 def row_digest(*values: Column) -> Column:
@@ -28,50 +28,60 @@ def row_digest(*values: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
+def _hex(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
+def _joined(digests: Column) -> Column:
+    return F.array_join(F.transform(digests, _hex), "")
+
+
 def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
-    """Nodes (tree, index, digest) with the digests of their run before and after them."""
+    """Nodes (tree, index, size, digest, ...) with ``step``: their slot in a run, and the others of it in order."""
     index, slot = F.col("index"), F.col("index") % fan_out
     others = F.filter(F.sequence(F.lit(0), F.lit(fan_out - 1)), lambda s: s != slot)
     sent = nodes.select("tree", F.explode(F.transform(others, lambda s: index - slot + s)).alias("index"),
                         F.struct(slot.alias("slot"), "digest").alias("sibling"))
-    met = sent.groupBy("tree", "index").agg(F.array_sort(F.collect_list("sibling")).alias("siblings"))
+    met = sent.groupBy("tree", "index").agg(F.array_sort(F.collect_list("sibling"))["digest"].alias("siblings"))
+    siblings = F.coalesce("siblings", F.array().cast("array<binary>")).alias("siblings")
+    return nodes.join(met, ["tree", "index"], "left").withColumn("step", F.struct(slot.cast("int").alias("slot"), siblings)).drop("siblings")
 
-    def text(side) -> Column:
-        return F.array_join(F.transform(F.filter("siblings", side), lambda s: s["digest"]), "")
 
-    found = nodes.join(met, ["tree", "index"], "left").withColumn("siblings", F.coalesce("siblings", F.array()))
-    return found.select("tree", "index", "digest", F.struct(
-        text(lambda s: s["slot"] < slot).alias("left"), text(lambda s: s["slot"] > slot).alias("right")).alias("step"))
+def _levels(leaves: DataFrame, fan_out: int) -> list[DataFrame]:
+    """The nodes of all trees by height, leaves first, each level stored."""
+    largest = leaves.agg(F.max("size")).first()[0]
+    levels = [written(_with_siblings(leaves, fan_out), "merkle_level")] if largest else []
+    while largest and largest > 1:
+        run = F.concat(_hex(F.col("digest")), _joined(F.col("step.siblings")))
+        parents = levels[-1].filter((F.col("size") > 1) & (F.col("step.slot") == 0)).select(
+            "tree", F.floor(F.col("index") / fan_out).alias("index"), F.ceil(F.col("size") / fan_out).alias("size"),
+            F.unhex(F.sha2(run, 256)).alias("digest"))
+        levels.append(written(_with_siblings(parents, fan_out), "merkle_level"))
+        largest = -(-largest // fan_out)
+    return levels
 
 
-def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """(tree, digest) of every tree's root, and (tree, index, path) of every leaf.
+def _roots(levels: list[DataFrame]) -> DataFrame:
+    """(tree, digest) of every tree's root, the node that is alone on its level."""
+    return reduce(DataFrame.union, [level.filter("size = 1").select("tree", "digest") for level in levels])
 
-    ``path`` lists the siblings to the left and right of each node from the leaf to its root.
+
+def _paths(levels: list[DataFrame], roots: DataFrame, fan_out: int) -> DataFrame:
+    """The leaves with ``subroot`` and ``path``, the steps from each to its root and on.
+
+    ``roots`` has the columns tree, subroot and path, the steps from there.
+    They are handed down from parent to child, at most ``fan_out`` of them, so
+    that no join meets a whole tree under one key.
     """
-    levels, roots = [], []
-    nodes = leaves.select("tree", "index", "digest")
-    while True:
-        sizes = nodes.groupBy("tree").agg(F.max("index").alias("last"))
-        single = sizes.filter("last = 0").select("tree")
-        roots.append(nodes.join(single, "tree", "left_semi").select("tree", "digest"))
-        growing = nodes.join(single, "tree", "left_anti")
-        if growing.isEmpty():
-            break
-        level = written(_with_siblings(growing, fan_out), "merkle_level")
-        levels.append(level)
-        nodes = written(level.filter(F.col("index") % fan_out == 0).select(
-            "tree", (F.col("index") / fan_out).cast("long").alias("index"),
-            F.sha2(F.concat("digest", "step.right"), 256).alias("digest")), "merkle_nodes")
-    root = roots[0]
-    for more in roots[1:]:
-        root = root.union(more)
-    paths = leaves.select("tree", "index").limit(0).withColumn("path", F.array().cast(f"array<{_STEP}>"))
+    found = None
     for level in reversed(levels):
-        above = paths.withColumnRenamed("index", "parent")
-        paths = level.withColumn("parent", (F.col("index") / fan_out).cast("long")).join(above, ["tree", "parent"], "left").select(
-            "tree", "index", F.concat(F.array("step"), F.coalesce("path", F.array().cast(f"array<{_STEP}>"))).alias("path"))
-    return root, paths
+        at_root = level.filter("size = 1").join(roots, "tree")
+        if found is not None:
+            above = found.select("tree", F.col("index").alias("parent"), "subroot", F.col("path").alias("above"))
+            inner = level.filter("size > 1").withColumn("parent", F.floor(F.col("index") / fan_out)).join(above, ["tree", "parent"])
+            at_root = at_root.unionByName(inner.withColumn("path", F.concat(F.array("step"), "above")).drop("parent", "above"))
+        found = at_root
+    return found
 
 
 @dataclass(frozen=True)
@@ -93,28 +103,35 @@ def build_manifest(rows: DataFrame, columns: list[str], group: str, key: str, ke
     """
     # Sorts before every text, so null groups come first.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
-    digests = rows.select(group, key, *keep, tree.alias("tree"), row_digest(*map(F.col, columns)).alias("digest"))
-    leaves = written(numbered(digests, "tree", [F.col(key), F.col("digest")], "merkle_order"), "merkle_leaves")
-    subroots, paths = _grow(leaves, fan_out)
-    subroots = written(subroots, "merkle_subroots")
-    named = subroots.select(F.lit("").alias("all"), F.col("tree").alias("name"), "digest")
-    tops = written(numbered(named, "all", [F.col("name")], "merkle_order"), "merkle_tops").withColumnRenamed("all", "tree")
-    root, top_paths = _grow(tops, fan_out)
-    top_paths = tops.join(top_paths, ["tree", "index"], "left").select(
-        F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("top"))
-    none = F.array().cast(f"array<{_STEP}>")
-    full = leaves.join(paths, ["tree", "index"], "left").join(top_paths, "tree").select(
-        group, key, *keep, F.col("digest").alias("leaf"), "subroot",
-        F.concat(F.coalesce("path", none), F.coalesce("top", none)).alias("path"))
-    found = root.first()
-    return Manifest(full, found.digest if found else None)
+    digest = F.unhex(row_digest(*map(F.col, columns))).alias("digest")
+    digests = rows.select(tree.alias("tree"), digest, F.struct(group, key, *keep).alias("row"))
+    leaves = numbered(digests, "tree", [F.col(f"row.{key}"), F.col("digest")], "merkle_order")
+    levels = _levels(leaves, fan_out)
+    steps = "array<struct<slot:int,siblings:array<binary>>>"
+    if not levels:
+        return Manifest(rows.select(group, key, *keep, F.lit("").alias("leaf"), F.lit("").alias("subroot"),
+                                    F.array().cast(steps).alias("path")), None)
+    named = _roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
+    tops = _levels(numbered(named, "tree", [F.col("name")], "merkle_tops"), fan_out)
+    root = _roots(tops)
+    ends = root.select("tree", F.col("digest").alias("subroot"), F.array().cast(steps).alias("path"))
+    subroots = written(_paths(tops, ends, fan_out).select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "path"),
+                       "merkle_subroots")
+    found = _paths(levels, subroots, fan_out).select(
+        "row.*", _hex(F.col("digest")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), "path")
+    return Manifest(found, root.first().digest.hex())
 
 
 def proof_text(path: Column) -> Column:
     """The siblings of a path, level by level and left to right."""
-    return F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), "")
+    return _joined(F.flatten(F.transform(path, lambda step: step["siblings"])))
 
 
 def fold(leaf: Column, path: Column) -> Column:
     """The root that a row's digest and its path lead to."""
-    return F.aggregate(path, leaf, lambda node, step: F.sha2(F.concat(step["left"], node, step["right"]), 256))
+    def up(node: Column, step: Column) -> Column:
+        left, right = (F.filter(step["siblings"], side) for side in (
+            lambda _, i: i < step["slot"], lambda _, i: i >= step["slot"]))
+        return F.sha2(F.concat(_joined(left), node, _joined(right)), 256)
+
+    return F.aggregate(path, leaf, up)

@@ -7,7 +7,7 @@ from velotrack.llm.stored import written
 
 
 def numbered(rows: DataFrame, group: str, order: list[str | Column], name: str) -> DataFrame:
-    """``rows`` with ``index``, which counts from 0 in every ``group`` along ``order``.
+    """``rows`` with ``index``, which counts from 0 in every ``group`` along ``order``, and the group's ``size``.
 
     The rows are range partitioned by group and order, so a large group is
     spread over many tasks, and stored once under ``name``; what joins them
@@ -23,6 +23,7 @@ def numbered(rows: DataFrame, group: str, order: list[str | Column], name: str)
     part = F.shiftright("_place", 33)
     runs = placed.groupBy(F.col(group).alias("_group"), part.alias("_part")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        "size", F.sum("_n").over(Window.partitionBy("_group")))
     return placed.join(runs, F.col(group).eqNullSafe(F.col("_group")) & (part == F.col("_part"))).withColumn(
         "index", F.col("_place") - F.col("_first") + F.col("_before")).drop("_place", "_group", "_part", "_first", "_n", "_before")
