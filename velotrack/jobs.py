@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velotrack.functions.names import basename, leading_month
 from velotrack.operators import fleet, graph, ingest, models, quality, reports, sequences, sketches, stations, trends
-from velotrack.plans import backfill, catalog, exports, storage
+from velotrack.plans import backfill, catalog, exports, storage, uploads
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
 from velotrack.session import run_folder, shared_root
@@ -132,6 +132,19 @@ def zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket.expand_members(read_table(spark, data_dir, "archives"))
 
 
+def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the CSV objects uploaded in parts, whose quoted fields may hold line ends."""
+    return uploads.csv_objects(read_table(spark, data_dir, "upload_parts"))
+
+
+def large_archive_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Valid trips of the yearly archives uploaded in parts, of any size.
+
+    Rejected records and whatever could not be read are listed in tables under ``root``.
+    """
+    return uploads.load_archives(read_table(spark, data_dir, "upload_parts"), root or run_folder(spark, "large_archive_scan"))
+
+
 # Completion markers and pending work --------------------------------------
 
 def _bucket(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ without either must be given one by whoever builds it.
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/velotrack/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, written once and read back: they are not worked out again, and their size is known to joins."""
+    folder = run_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
