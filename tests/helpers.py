@@ -4,7 +4,7 @@ import duckdb
 import pandas as pd
 
 
-def duck(data_dir, sql: str, tables=("trips", "archives", "run_markers", "staged_lines")) -> pd.DataFrame:
+def duck(data_dir, sql: str, tables=("trips", "archives", "run_markers", "staged_lines", "station_versions")) -> pd.DataFrame:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"create view {t} as select * from read_parquet('{data_dir}/{t}.parquet')")

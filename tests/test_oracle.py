@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duck, same_rows
 from velotrack import jobs
-from velotrack.operators import fleet, quality, reports, stations, trends
+from velotrack.operators import fleet, quality, register, reports, stations, trends
 from velotrack.plans import catalog
 from velotrack.sources import archives
 
@@ -37,6 +37,7 @@ CASES = {
     "peak_concurrent_trips": (jobs.peak_concurrent_trips, fleet.PEAK_CONCURRENT_SQL),
     "station_bikes_needed": (jobs.station_bikes_needed, fleet.BIKES_NEEDED_SQL),
     "nearest_stations": (jobs.nearest_stations, fleet.NEAREST_STATIONS_SQL),
+    "trips_with_station_version": (jobs.trips_with_station_version, register.STATION_VERSIONS_SQL),
     "ledger_scan": (jobs.ledger_scan, catalog.LEDGER_SQL),
     "marker_key_filter": (jobs.marker_key_filter, catalog.MARKER_MONTHS_SQL),
     "discover_pending_archives": (jobs.discover_pending_archives, catalog.PENDING_EXPORTS_2024_SQL),

@@ -13,13 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrack.functions.names import basename, leading_month
-from velotrack.operators import fleet, graph, ingest, models, quality, reports, sequences, sketches, stations, trends
-from velotrack.plans import backfill, catalog, exports, storage, uploads
+from velotrack.functions.names import basename, leading_month, strip_zip
+from velotrack.operators import (
+    drift, fleet, graph, ingest, models, quality, register, reports, rollups, sequences, sketches, stations, trends,
+)
+from velotrack.plans import backfill, catalog, exports, increments, storage, uploads
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
-from velotrack.session import run_folder, shared_root
+from velotrack.session import run_folder, shared_root, stored
 from velotrack.streaming import archives as stream_archives
+from velotrack.streaming import arrivals
 from velotrack.streaming import trips as stream_trips
 from velotrack.sources import archives as bucket
 from velotrack.sources import jdbc
@@ -264,9 +267,10 @@ def load_staged_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine rejected staged records raw, with reason and source month."""
+    """Quarantine rejected staged records raw, with reason and source month; count both kinds of rows per file."""
     wh = _warehouse(spark, "reject_quarantine", data_dir, seed=False)
     backfill.load_lines(spark, wh, read_table(spark, data_dir, "staged_lines"))
+    backfill.count_file_rows(spark, wh)
     return backfill.rejects(spark, wh).select(
         "path", "line_no", F.col("src_month").cast("int").alias("src_month"),
         "reject_column", *TRIP_COLUMNS,
@@ -313,6 +317,19 @@ def reload_republished_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.trip_table(spark, wh, stored)
 
 
+def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace re-published exports and list the gender summary rows that change with them.
+
+    The reports are kept current from each export's stored share of them.
+    """
+    wh = _warehouse(spark, "incremental_reports", data_dir)
+    trips = read_table(spark, data_dir, "loaded_trips")
+    increments.store_shares(wh, trips)
+    backfill.reload_republished(spark, wh, read_table(spark, data_dir, "archives"), trips, increments.refresh_from_shares)
+    return increments.changed_report_rows(
+        increments.current_sums(spark, wh, replaced=False), increments.current_sums(spark, wh))
+
+
 def export_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four daily report files of every month in the trip table."""
     root = run_folder(spark, "export_monthly_reports")
@@ -363,6 +380,11 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.name_history(read_trips(spark, data_dir))
 
 
+def trips_with_station_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with its stations as the register described them at the time."""
+    return register.with_station_versions(read_trips(spark, data_dir), read_table(spark, data_dir, "station_versions"))
+
+
 def bike_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and riding time per bike and date."""
     return trends.bike_daily_utilization(read_trips(spark, data_dir))
@@ -388,6 +410,16 @@ def _per_export(spark: SparkSession, data_dir: str, report) -> DataFrame:
     return readable.join(found.drop("ym"), "key", "left").select("key", *month, *counts)
 
 
+def column_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of every monthly file moved from the area's previous month."""
+    exports_of = catalog.any_exports(read_table(spark, data_dir, "archives"))
+    lines = bucket.expand_members(exports_of)
+    rows = ingest.valid_rows(ingest.positional_records(lines, "key"), "key").select(
+        "key", strip_zip(basename(F.col("key"))).alias("member"), *TRIP_COLUMNS)
+    large = large_archive_scan(spark, data_dir).withColumnRenamed("src_key", "key")
+    return drift.column_drift(stored(drift.value_counts(rows.unionByName(large)), "column_drift_audit"))
+
+
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly export, valid rows inside, before and after its month."""
     return _per_export(spark, data_dir, quality.late_rows)
@@ -473,6 +505,12 @@ def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.top_start_stations(read_trips(spark, data_dir))
 
 
+def duration_sketch_rollup(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Duration percentiles of the ``days`` dates up to each date, from one stored sketch per date."""
+    sketches_of_days = stored(rollups.daily_duration_sketches(read_trips(spark, data_dir)), "duration_sketches")
+    return rollups.trailing_percentiles(sketches_of_days, days)
+
+
 def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """A one-percent sample of trips within every month and gender."""
     return sketches.stratified_sample(read_trips(spark, data_dir), fraction)
@@ -574,6 +612,15 @@ def streaming_bike_sessions(spark: SparkSession, data_dir: str, root: str | None
     return stream_trips.current_sessions(spark, f"{root}/out")
 
 
+def missing_export_alerts(spark: SparkSession, data_dir: str, grace_days: int = arrivals.GRACE_DAYS,
+                          root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Monthly exports that did not arrive within ``grace_days`` days of the next month, over the stream of uploads."""
+    root = root or run_folder(spark, "missing_export_alerts")
+    stream = stream_archives.archive_stream(spark, arriving_path(data_dir, "archives"), max_files)
+    arrivals.watch(stream, root, grace_days)
+    return arrivals.current_alerts(spark, f"{root}/alerts")
+
+
 def streaming_archive_ingest(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
                              root: str | None = None) -> DataFrame:
     """Load, report and mark arriving exports once each; returns the trip table."""

@@ -78,13 +78,16 @@ def object_names(months: DataFrame) -> DataFrame:
     )
 
 
+def any_exports(archives: DataFrame) -> DataFrame:
+    """The rows of monthly exports, done or not."""
+    key = F.col("key")
+    return archives.filter(key.rlike(_ANY_EXPORT) & ~key.contains(SATELLITE_TAG))
+
+
 def done_exports(archives: DataFrame, run_markers: DataFrame) -> DataFrame:
     """Exports of any year that have a completion marker, with both times."""
     key = F.col("key")
-    ex = archives.select("key", "last_modified").filter(
-        key.rlike(_ANY_EXPORT) & ~key.contains(SATELLITE_TAG)
-    )
-    ex = ex.select(
+    ex = any_exports(archives.select("key", "last_modified")).select(
         "key",
         area_of(key).alias("area"),
         F.substring(basename(key), 1, 6).cast("int").alias("ym"),
