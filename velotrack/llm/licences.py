@@ -18,46 +18,119 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.llm.stored import written
+from velotrack.llm.stored import sampled, written
 
-# Short and usual notices per licence family.
+# Titles, identifiers and usual notices per licence family, as the public licence texts word them.
 NOTICES = {
+    "agpl": [
+        "GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
     "apache": [
+        "Apache License 2.0",
+        "Apache-2.0",
+        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
         "This project is released under the Apache License 2.0",
     ],
+    "artistic": ["Artistic License 2.0", "SPDX-License-Identifier: Artistic-2.0", "Licensed under the Artistic License"],
+    "boost": [
+        "Boost Software License 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0",
+    ],
     "bsd": [
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Licensed under the BSD 3-Clause License",
         "Use of this source code is governed by a BSD-style license",
     ],
+    "cc0": [
+        "CC0 1.0 Universal",
+        "SPDX-License-Identifier: CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Released under CC0",
+    ],
     "creative_commons": [
         "Licensed under CC BY 4.0",
         "Licensed under CC BY-NC 4.0",
         "Licensed under CC BY-SA 4.0",
+        "SPDX-License-Identifier: CC-BY-4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
     ],
+    "eclipse": [
+        "Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+        "made available under the terms of the Eclipse Public License",
+    ],
+    "eupl": ["European Union Public Licence", "SPDX-License-Identifier: EUPL-1.2", "Licensed under the EUPL"],
     "gpl": [
+        "GNU General Public License",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GPL-2.0-only",
         "This work is licensed under the GNU General Public License, version 3",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "Licensed under the GNU Lesser General Public License",
+    ],
+    "isc": [
+        "ISC License",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ],
     "mit": [
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
+        "Licensed under MIT",
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "mozilla": [
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the Mozilla Public License",
     ],
+    "open_font": [
+        "SIL Open Font License",
+        "SPDX-License-Identifier: OFL-1.1",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1",
+    ],
+    "unlicense": [
+        "The Unlicense",
+        "SPDX-License-Identifier: Unlicense",
+        "This is free and unencumbered software released into the public domain",
+    ],
+    "zlib": [
+        "zlib License",
+        "SPDX-License-Identifier: Zlib",
+        "This software is provided 'as-is', without any express or implied warranty",
+    ],
+}
+# What names a family: one of these words, or of these phrases of its text, has to stand in a passage.
+NAMES = {
+    "agpl": ["affero", "agpl"], "apache": ["apache", "compliance with the license"], "artistic": ["artistic"],
+    "boost": ["boost", "bsl"], "bsd": ["bsd", "redistribution and use in source"], "cc0": ["cc0", "waived all copyright"],
+    "creative_commons": ["cc by", "creative commons attribution"], "eclipse": ["eclipse", "epl"],
+    "eupl": ["european union public", "eupl"], "gpl": ["gnu general", "gpl"], "isc": ["isc", "with or without fee"],
+    "lgpl": ["lesser general", "lgpl"], "mit": ["mit", "granted free of charge"], "mozilla": ["mozilla", "mpl"],
+    "open_font": ["open font", "ofl"], "unlicense": ["unlicense", "free and unencumbered"], "zlib": ["zlib", "provided as is without any express"],
 }
 # Licence-like passages that name none of the families.
 OTHER = [
     "All rights reserved", "Copyright of the authors", "a license to drive", "the license plate of the car",
     "used with permission of the publisher", "this license agreement is between you and the company",
     "licensed under the terms of our shop", "released under the name of the band", "without warranty of any kind",
+    "Licensed under the Acme License, Version 2.0", "Acme Public License", "SPDX-License-Identifier: Acme",
+    "Software License", "the public license", "General License 1.0",
 ]
 UNKNOWN = "unknown"
 # Lines with one of these speak of licensing, whether or not a notice confirms it.
@@ -181,7 +254,7 @@ def train_families(docs: DataFrame):
     parts = F.array(*(F.slice("words", 1 + F.floor(size * a).cast("int"), F.ceil(size * b).cast("int"))
                       for a, b in ((0, 1), (0.25, 1), (0, 0.75), (0, 0.5), (0.5, 1))))
     known = known.select("label", F.explode(parts).alias("words"))
-    chosen = docs.select("doc_id", "text").filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_ROWS // 2)
+    chosen = sampled(docs.select("doc_id", "text").filter("text is not null"), "doc_id", ORDINARY_ROWS // 2)
     ordinary = passages(chosen, every=True).filter(~F.array_join("words", " ").contains(MARKS[0]))
     ordinary = ordinary.orderBy(F.xxhash64("doc_id", "tokens")).limit(ORDINARY_ROWS)
     ordinary = written(ordinary.select(F.lit(float(len(NOTICES))).alias("label"), "words",
@@ -196,16 +269,21 @@ def train_families(docs: DataFrame):
 
 def _template_share(words: Column, family: Column) -> Column:
     """Largest share of a notice's word pairs, over the family's notices, that the passage has."""
+    templates = F.lit(None)
+    for name, notices in NOTICES.items():
+        pairs = [F.array(*(F.lit(" ".join(p)) for p in sorted(_notice_pairs(notice)))) for notice in notices]
+        templates = F.when(family == name, F.array(*pairs)).otherwise(templates)
     found = _pairs(words)
+    return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t, found)) / F.size(t)))
 
-    def share(notice: str) -> Column:
-        template = _pairs(_words(F.lit(notice)))
-        return F.size(F.array_intersect(found, template)) / F.size(template)
 
-    result = F.lit(0.0)
-    for name, notices in NOTICES.items():
-        result = F.when(family == name, F.greatest(*map(share, notices))).otherwise(result)
-    return result
+def _named(words: Column, family: Column) -> Column:
+    """Whether a name of the family stands among the words."""
+    text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    found = F.lit(False)
+    for name, names in NAMES.items():
+        found = F.when(family == name, text.rlike(f" (?:{'|'.join(names)}) ")).otherwise(found)
+    return found
 
 
 def _notice_lines(tokens: Column, family: Column) -> Column:
@@ -229,7 +307,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     rows = passages(docs)
     rows = _best(model.transform(_featured(rows)))
     rows = rows.withColumn("template_share", _template_share(F.col("tokens.word"), F.col("family")))
-    sure = (F.col("likely") >= cutoff) & (F.col("template_share") >= TEMPLATE_SHARE)
+    named = _named(F.col("words"), F.col("family"))
+    sure = named & (F.col("likely") >= cutoff) & (F.col("template_share") >= TEMPLATE_SHARE)
     spoken = F.transform(F.filter("tokens", lambda t: _speaks(t["word"])), lambda t: t["line"])
     rows = rows.select("doc_id", "likely", "template_share", "family", F.when(sure, _notice_lines(F.col("tokens"), F.col("family"))).alias("own"),
                        F.array_distinct(spoken).alias("spoken"))

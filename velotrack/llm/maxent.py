@@ -10,7 +10,7 @@ by stochastic gradient steps inside each partition, whose weights are averaged
 between rounds.
 
 Word counts are exact and cover all training texts.  Frequent words have their
-counts beside the model in each task, limited to ``FREQUENT_WORDS``; the rest
+counts beside the model in each task, whose number follows the vocabulary; the rest
 are looked up with a join, so the vocabulary may grow with the corpus.
 
 Logarithms are to base 10.  A text is its words and one end token.
@@ -31,9 +31,11 @@ from velotrack.llm.stored import written
 
 ship_by_value(__name__)
 
+# Least number of words with a class, and of weight rows for the features.  Both grow with the square
+# root of the number of distinct words, from a million or so on.
 FREQUENT_WORDS = 250_000
-CLASSES = 32
 FEATURE_ROWS = 1 << 15
+CLASSES = 32
 # Topics come from which of the most frequent words, the anchors, share a segment of this many tokens.
 TOPICS = 8
 ANCHORS = 512
@@ -85,7 +87,8 @@ class WordFinder:
     Hashes are spread evenly, so the first bits of one lead to its place or just before it.
     """
 
-    def __init__(self, words: np.ndarray, bits: int = 20) -> None:
+    def __init__(self, words: np.ndarray) -> None:
+        bits = max(20, int(words.size).bit_length())
         self._words, self._shift = words, np.uint64(64 - bits)
         self._first = np.searchsorted(words, np.arange(1 << bits, dtype=np.uint64) << self._shift)
 
@@ -132,7 +135,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, limit: int = FREQUENT_WORDS) -> Vocabulary:
+def frequent_words(counts: DataFrame, limit: int) -> Vocabulary:
     """Totals of all counts, and the most frequent words, at most ``limit``.
 
     The cutoff comes from a histogram of the counts, so no sort of all words
@@ -256,6 +259,16 @@ def word_topics(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return topic
 
 
+def classed_words(distinct: int) -> int:
+    """How many of so many distinct words have a class of their own."""
+    return max(FREQUENT_WORDS, int(250 * distinct ** 0.5))
+
+
+def feature_rows(distinct: int) -> int:
+    """Rows of feature weights for so many distinct words, a power of two."""
+    return max(FEATURE_ROWS, 1 << int(64 * max(distinct, 1) ** 0.5).bit_length() - 1)
+
+
 def initial_model(vocabulary: Vocabulary, topic: np.ndarray, classes: int = CLASSES) -> ClassModel:
     """Classes of about equal root-frequency mass, with the softmax at their overall shares."""
     counts = vocabulary.counts + 0.5
@@ -264,16 +277,16 @@ def initial_model(vocabulary: Vocabulary, topic: np.ndarray, classes: int = CLAS
     number = np.zeros(counts.size + 1, np.int64)
     number[order] = np.minimum(mass / max(mass[-1] if mass.size else 1, 1) * (classes - 1), classes - 2)
     number[-1] = classes - 1
-    totals = np.bincount(number[:-1], counts, classes)
+    totals = np.bincount(number[:-1], counts, classes).astype(float)  # of nothing it gives whole numbers
     rare = vocabulary.tokens + 0.5 * (vocabulary.distinct + 1) - counts.sum()
     totals[-1] = rare
     share = np.log10(counts) - np.log10(totals[number[:-1]])
     bias = np.log(np.maximum(totals, 1e-9) / totals.sum())
     return ClassModel(number, share, float(np.log10(rare)), bias.astype(np.float32),
-                      np.zeros((FEATURE_ROWS, classes), np.float32))
+                      np.zeros((feature_rows(vocabulary.distinct), classes), np.float32))
 
 
-def _features(tokens: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+def _features(tokens: np.ndarray, at: np.ndarray, size: int) -> list[np.ndarray]:
     """Per feature the weight row of every token; texts do not see each other."""
     back = [tokens]
     for _ in range(max(map(max, FEATURES))):
@@ -285,7 +298,7 @@ def _features(tokens: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
         h = np.full(tokens.size, number + 1, np.uint64)
         for distance in feature:
             h = mix(h * np.uint64(0x9E3779B97F4A7C15) + back[distance])
-        rows.append((h % np.uint64(FEATURE_ROWS)).astype(np.uint16))
+        rows.append((h % np.uint64(size)).astype(np.uint16 if size <= 1 << 16 else np.uint32))
     return rows
 
 
@@ -321,12 +334,12 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> C
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, start = Vocabulary(**shared.value[0]), ClassModel(**shared.value[1])
         own, hasher, seen = replace(start, weights=start.weights.copy()), WordHasher(), 0
-        find, squares = WordFinder(vocabulary.words), np.zeros(FEATURE_ROWS, np.float32)
+        find, squares = WordFinder(vocabulary.words), np.zeros(len(start.weights), np.float32)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
                 index, known = find(tokens)
-                classes, rows = own.classes[np.where(known, index, -1)], _features(tokens, at)
+                classes, rows = own.classes[np.where(known, index, -1)], _features(tokens, at, len(own.weights))
                 for i in range(0, tokens.size, MINIBATCH):
                     _gradient_step(own, squares, [r[i: i + MINIBATCH] for r in rows], classes[i: i + MINIBATCH])
                 seen += tokens.size
@@ -355,7 +368,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
             for part in text_slices(batch, "text"):
                 tokens, at = _token_stream(part.column("text"), hasher)
                 index, known = find(tokens)
-                classes, rows = model.classes[np.where(known, index, -1)], _features(tokens, at)
+                classes, rows = model.classes[np.where(known, index, -1)], _features(tokens, at, len(model.weights))
                 scores = np.empty(tokens.size)
                 for i in range(0, tokens.size, MINIBATCH):
                     shares = _class_shares(model, [r[i: i + MINIBATCH] for r in rows])
@@ -387,16 +400,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
 
 
 def train_and_score(docs: DataFrame, in_training: Column, rounds: int = ROUNDS,
-                    frequent: int = FREQUENT_WORDS) -> DataFrame:
+                    frequent: int | None = None) -> DataFrame:
     """Learn from the rows where ``in_training`` holds, then score every row.
 
-    Each round trains on another part of the training rows, so all of them are
+    ``frequent`` is how many words have a class of their own; it follows the
+    number of distinct words where it is not given.  Without training rows every
+    text is scored by the smoothing alone.  Each round trains on another part of the training rows, so all of them are
     used once.  Adds ``train_tokens``, the size of the training text.
     """
     docs = docs.select("doc_id", "text")
     training = docs.filter(in_training)
     counts = written(count_words(training), "word_counts")
-    vocabulary = frequent_words(counts, frequent)
+    vocabulary = frequent_words(counts, frequent or classed_words(counts.count()))
     model = initial_model(vocabulary, word_topics(training, vocabulary))
     for number in range(rounds if vocabulary.tokens else 0):
         part = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number

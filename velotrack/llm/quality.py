@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrack.functions.shipping import ship_by_value
+from velotrack.llm.stored import written
 from velotrack.llm.words import WordHasher, mix, text_slices
 
 ship_by_value(__name__)
 
 MAX_ROWS = 10_000
+# Bytes of their features that may reach the driver; only very long texts come near it.
+MAX_FEATURE_BYTES = 128 << 20
 FEATURE_BITS = 17
 # Longest piece of a text, in bytes, whose features are taken together.
 PIECE_BYTES = 1 << 13
@@ -149,8 +152,9 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tupl
     return float(max(beta[0], 1e-3)), float(beta[1])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
-    """Learn ``labels.quality`` from at most ``max_rows`` labelled rows.
+def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
+                  max_bytes: int = MAX_FEATURE_BYTES) -> QualityModel:
+    """Learn ``labels.quality`` from at most ``max_rows`` labelled rows with ``max_bytes`` of features.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality; rows with a
     null id or label are left out of training.
@@ -172,8 +176,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
                     [part.column("doc_id"), part.column("quality"), *(pa.array(column, pa.binary()) for column in zip(*found))],
                     ["doc_id", "quality", "features", "scale"])
 
-    # max_rows bounds what reaches the driver.
-    found = rows.mapInArrow(features, "doc_id long, quality int, features binary, scale binary").toArrow().sort_by("doc_id")
+    found = written(rows.mapInArrow(features, "doc_id long, quality int, features binary, scale binary"), "quality_features")
+    # Rows are taken in the order of their hashes for as long as they fit.
+    order = F.xxhash64("doc_id")
+    sizes = found.select(order.alias("order"), (2 * F.octet_length("features")).cast("long").alias("bytes")).toArrow().sort_by("order")
+    fits = int((np.cumsum(sizes.column("bytes").to_numpy()) <= max_bytes).sum())
+    found = found.filter(order <= sizes.column("order")[fits - 1].as_py()) if fits else found.limit(0)
+    found = found.toArrow().sort_by("doc_id")
     rows = [(np.frombuffer(features, np.int32), np.frombuffer(scale, np.float32))
             for features, scale in zip(*(found.column(name).to_pylist() for name in ("features", "scale")))]
     return fit_model(rows, found.column("quality").to_numpy())

@@ -266,8 +266,11 @@ def _groups_by_id(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _pairs_apart(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups that the index lists cannot rule out."""
     rows = lists.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id")).drop("component_id")
-    mixed = rows.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    rows = written(rows.join(mixed.select("gram"), "gram"), "open_ngrams")
+    # A group that holds most of an n-gram's sets is never compared with itself: one side of every pair lies outside it.
+    counts = rows.groupBy("gram", "label").agg(F.count("*").alias("count"))
+    mixed = counts.groupBy("gram").agg(F.max(F.struct("count", "label"))["label"].alias("largest_label"), F.count("*").alias("labels"))
+    rows = rows.join(mixed.filter("labels > 1").drop("labels"), "gram")
+    rows = written(rows.withColumn("outside", F.col("label") != F.col("largest_label")).drop("largest_label"), "open_ngrams")
 
     def block(size: Column) -> Column:
         return F.floor(F.log(size) / float(np.log(BLOCK_RATIO)))
@@ -275,7 +278,7 @@ def _pairs_apart(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame
     n, at = F.col("n"), F.col("at")
     # The partner is no larger, so its own entry must be near its list's front.
     index = rows.filter(n - at >= _overlap(n, n, percent)).select(
-        "gram", block(n).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "at", "label")))
+        "gram", block(n).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "at", "label", "outside")))
     largest = F.least(n, F.floor((100.0 + percent) * (n - at) / percent - n + 1e-9))
     smallest = F.greatest(F.ceil(percent * n / 100.0 - 1e-9), F.lit(1))
     probe = rows.withColumn("largest", largest).withColumn("smallest", smallest).filter("largest >= smallest")
@@ -283,5 +286,7 @@ def _pairs_apart(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame
     room = F.least(n - at, F.col("n_2") - F.col("at_2"))
     ordered = (n > F.col("n_2")) | ((n == F.col("n_2")) & (F.col("doc_id") > F.col("doc_id_2")))
     apart = F.col("label") != F.col("label_2")
-    found = probe.join(index, ["gram", "block"]).filter(apart & ordered & (room >= _overlap(n, F.col("n_2"), percent)))
+    sides = (probe.filter("outside").join(index, ["gram", "block"]),
+             probe.filter("not outside").join(index.filter("outside_2"), ["gram", "block"]))
+    found = sides[0].union(sides[1]).filter(apart & ordered & (room >= _overlap(n, F.col("n_2"), percent)))
     return found.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()

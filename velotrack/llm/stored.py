@@ -15,19 +15,38 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def sampled(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """About ``count`` of the rows, or all if there are fewer: those whose key has a small hash.
+
+    The threshold follows from the number of rows, so no sort and no limit is
+    needed, and equal tables give equal samples.
+    """
+    share = min(1.0, count / max(rows.count(), 1))
+    return rows.filter(F.shiftrightunsigned(F.xxhash64(key), 11) < int(share * (1 << 53)))
+
+
 def id_bounds(rows: DataFrame, key: str, count: int) -> list[int]:
     """At most ``count`` - 1 ids of ``rows`` that split them into ranges of about equal size.
 
-    They come from the ``SAMPLED_IDS`` ids with the smallest hashes, so equal
-    rows give equal bounds.
+    They come from about ``SAMPLED_IDS`` ids, or twenty for each range if
+    that is more.  Equal rows give equal bounds.
     """
-    sample = rows.select(key).filter(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(SAMPLED_IDS)
-    ids = sorted(row[0] for row in sample.collect())
-    return sorted({ids[len(ids) * i // count] for i in range(1, count)}) if ids else []
+    ids = rows.select(key).filter(F.col(key).isNotNull())
+    found = sorted(row[0] for row in sampled(ids, key, max(SAMPLED_IDS, 20 * count)).distinct().collect())
+    return sorted({found[len(found) * i // count] for i in range(1, count)}) if found else []
 
 
 def range_number(key: str, bounds: list[int]) -> Column:
-    """Which range between ``bounds`` an id lies in; null ids are in the first."""
+    """Which range between ``bounds`` an id lies in; null ids are in the first.
+
+    Every so many bounds are compared first, and then only those that follow the last one passed.
+    """
     if not bounds:
         return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: F.coalesce(bound <= F.col(key), F.lit(False))))
+    step = int(len(bounds) ** 0.5) + 1
+
+    def passed(some: Column) -> Column:
+        return F.size(F.filter(some, lambda bound: F.coalesce(bound <= F.col(key), F.lit(False))))
+
+    block = F.greatest(passed(F.lit(bounds[::step])) - 1, F.lit(0))
+    return block * step + passed(F.slice(F.lit(bounds), block * step + 1, F.lit(step)))

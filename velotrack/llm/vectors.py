@@ -87,19 +87,24 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Vectors that are null, empty, zero or hold a null or non-finite part link
     with nothing; vectors of different lengths do not link.  ``kept`` marks the
-    smallest id of each component.  ``vec_id`` must be unique and not null.
+    smallest id of each component.  Repeated rows count as one vector and get
+    equal results; different vectors under one vec_id are taken together, with
+    the links of all.  Rows without a vec_id are left out.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    vectors = vectors.select("vec_id", F.col("embedding").alias("v")).filter("vec_id is not null")
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))
     # Two hashes name the content, so copies are grouped without moving vectors.
     content = [F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")]
     keyed = vectors.select("vec_id", *content, usable.alias("usable"))
-    groups = keyed.filter("usable").groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    once = keyed.filter("usable").groupBy("vec_id", "h1", "h2").agg(F.count("*").alias("rows"))
+    groups = once.groupBy("h1", "h2").agg(F.min_by("rows", "vec_id").alias("rows"), F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     groups = written(groups, "vector_groups")
 
     blocks = max(MIN_BLOCKS, -(-groups.count() // BLOCK_ROWS))
-    distinct = vectors.join(groups.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+    name = ["vec_id", "h1", "h2"]
+    distinct = vectors.select("vec_id", "v", *content).join(groups.select(F.col("first").alias("vec_id"), "h1", "h2", "rows", "copies"), name)
+    distinct = distinct.filter("rows = 1").union(distinct.filter("rows > 1").dropDuplicates(name))
     own = F.pmod(F.xxhash64(F.lit(2), "vec_id"), F.lit(blocks)).cast("int")
     dealt = distinct.select("vec_id", "copies", "v", F.size("v").alias("n"), own.alias("own")).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
@@ -110,7 +115,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         own = rows.column("own").to_numpy()
         order = np.argsort(own != key[1].as_py(), kind="stable")
         flat = rows.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        values = flat.reshape(len(own), -1)[order]
+        values = flat.reshape(len(own), -1)[order].astype(np.float64)
         ids, copies = rows.column("vec_id").to_numpy()[order], rows.column("copies").to_numpy()[order]
         same = key[1].as_py() == key[2].as_py()
         cut = len(own) if same else int((own == key[1].as_py()).sum())
