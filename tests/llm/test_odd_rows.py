@@ -79,3 +79,32 @@ def test_large_groups_that_share_ngrams(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = setjoin.similar_groups(docs, words=4, percent=85).orderBy("doc_id").collect()
     assert [r.component_id for r in found] == group and len(set(group)) == 3
+
+
+def test_tiles_leave_only_close_calls_open():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(6, 1500))
+    values = np.concatenate([centres[i % 6] + rng.normal(size=(1, 1500)) * s for i, s in enumerate(np.linspace(0, 0.5, 300))])
+    unit = values / np.linalg.norm(values, axis=1)[:, None]
+    cosine = unit @ unit.T
+    for cut in (300, 130):
+        found = {}
+        for a, b, unsure in vectors.Tile(*vectors.quantise(unit), cut, cut == 300).pairs(0.95):
+            found |= {(int(x), int(y)): bool(u) for x, y, u in zip(a, b, unsure)}
+        pairs = [(a, b) for a in range(cut) for b in range(a + 1 if cut == 300 else cut, 300)]
+        assert {p for p in pairs if cosine[p] >= 0.95} <= set(found) <= set(pairs)
+        assert all(cosine[p] >= 0.95 for p, unsure in found.items() if not unsure)
+        # A pair is only left open within twice its error bound of the threshold.
+        margin = 1 + vectors.quantise(unit)[2]
+        assert any(found.values())
+        assert all(abs(cosine[x, y] - 0.95) <= 2 * (margin[x] * margin[y] - 1) + 1e-6 for (x, y), unsure in found.items() if unsure)
+        # What a smaller tile finds open is what the whole one did.
+        some = np.unique([p for p, unsure in found.items() if unsure])
+        again = vectors.Tile(*(part[some] for part in vectors.quantise(unit)), int((some < cut).sum()), cut == 300)
+        assert {(int(some[x]), int(some[y])) for a, b, u in again.pairs(0.95) for x, y in zip(a[u], b[u])} == {p for p, u in found.items() if u}
+
+
+def test_very_large_and_small_vectors_link(spark):
+    rows = [(1, [1e300, 1e299]), (2, [1e-300, 1e-301]), (3, [1.0, -1.0]), (4, [5e-324, 0.0])]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(2, 1), (2, 1), (0, 3), (2, 1)]
