@@ -17,7 +17,7 @@ from velotrack.functions.names import basename, leading_month, strip_zip
 from velotrack.operators import (
     drift, fleet, graph, ingest, models, quality, register, reports, rollups, sequences, sketches, stations, trends,
 )
-from velotrack.plans import backfill, catalog, exports, increments, storage, uploads
+from velotrack.plans import backfill, catalog, curve, exports, increments, storage, uploads
 from velotrack.plans.backfill import Warehouse
 from velotrack.schema import TRIP_COLUMNS
 from velotrack.session import run_folder, shared_root, stored
@@ -353,6 +353,13 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_COLUMNS, F.col("ym").cast("int").alias("ym"))
 
 
+def route_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the trip table so that filters on station and on time both skip files."""
+    path = run_folder(spark, "route_clustered_write")
+    curve.write_curve_clustered(read_trips(spark, data_dir), path)
+    return spark.read.parquet(path).select(*TRIP_COLUMNS)
+
+
 # Station, bike, quality and trend analytics -------------------------------
 
 def station_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
