@@ -1,5 +1,8 @@
 """ZIP inspection and inflation of export objects."""
 
+import io
+import zipfile
+
 from bucket import archives_df, export, objects
 from velotrack.sources import archives
 
@@ -29,3 +32,17 @@ def test_lines_keep_cr_and_skip_junk(spark):
     feb = [r for r in lines if r.key == "area-x/202402-tripfeed.csv.zip"]
     assert len(feb) == 5 and not any("binary" in r.line for r in feb)
     assert not any(r.key == "area-x/JC-202402-tripfeed.csv.zip" for r in lines)
+
+
+def test_lines_are_numbered_across_blocks_of_text(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 16)
+    text = b"head\r\n\n\nshort\n" + b"long " * 20 + b"\n\xe2\x82\ncut \xff\xc3\xb8\n" + b"x\n" * 40 + b"\nlast"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("202405-tripfeed.csv", text)
+    df = archives_df(spark, [("area-x/202405-tripfeed.csv.zip", packed.getvalue(), objects()[0][2])])
+    lines = archives.expand_members(df)
+    expected = [(n, line.decode("utf-8", "replace")) for n, line in enumerate(text.split(b"\n"), 1)]
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == expected
+    # One task inflates the member, and its lines are then dealt out.
+    assert "Repartition" in lines._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from velotrack import jobs
 from velotrack.functions.csvfields import strip_one_cr
-from velotrack.operators import ingest
+from velotrack.operators import ingest, quality
 from velotrack.sources import archives as bucket
 from velotrack.sources.tables import read_table
 
@@ -51,3 +51,10 @@ def test_export_audits_match_row_by_row(spark, data_dir):
     got = jobs.late_row_report(spark, d)
     assert got.exceptAll(late.select(got.columns)).count() == 0
     assert late.select(got.columns).exceptAll(got).count() == 0
+
+
+def test_rejects_are_found_with_one_split_of_each_line(spark):
+    lines = spark.createDataFrame([("area-x/202405-tripfeed.csv.zip", 2, "1,x")], "key string, line_no long, line string")
+    for found in (quality.reject_reasons(lines), ingest.rejected_rows(ingest.positional_records(lines, "key"), "key")):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+        assert [r.reject_column for r in found.collect()] == ["starttime"]

@@ -143,8 +143,9 @@ def file_quality(lines: DataFrame) -> DataFrame:
 
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """Per export and failing column, the number of rejected records."""
-    judged = judged_texts(lines, by_text=False).filter(F.col("reject_column").isNotNull())
-    return judged.groupBy("key", "reject_column").agg(F.sum("c").cast("bigint").alias("rejected"))
+    judged = judged_texts(lines, by_text=False)
+    rejected = ingest.rows_where(judged, F.col("reject_column").isNotNull(), ["key", "reject_column", "c"])
+    return rejected.groupBy("key", "reject_column").agg(F.sum("c").cast("bigint").alias("rejected"))
 
 
 # Reference SQL (DuckDB dialect) over a ``trips`` table.
