@@ -46,3 +46,15 @@ def test_lines_are_numbered_across_blocks_of_text(spark, monkeypatch):
     assert sorted((r.line_no, r.line) for r in lines.collect()) == expected
     # One task inflates the member, and its lines are then dealt out.
     assert "Repartition" in lines._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+
+
+def test_only_files_of_the_given_keys_are_opened(spark, tmp_path):
+    for key, content in (("a{1}/x[2].zip", b"short"), ("a1/x2.zip", b"longer than what may be read")):
+        (tmp_path / key).parent.mkdir()
+        (tmp_path / key).write_bytes(content)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    try:
+        found = archives.bucket_files(spark, str(tmp_path), ["a{1}/x[2].zip"]).select("key", "content").collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert [(r.key, bytes(r.content)) for r in found] == [("a{1}/x[2].zip", b"short")]
