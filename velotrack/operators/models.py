@@ -60,12 +60,25 @@ FEATURES = ["log_duration", "hour", "weekday", "weekend", "month", "gender", "ag
             "start_station_lat", "start_station_lon", "end_station_lat", "end_station_lon"]
 
 
+# Rows of training data that one task keeps in memory.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_out(rows: DataFrame, count: int) -> DataFrame:
+    """Rows in parts of at most about ``ROWS_PER_TASK``, however large the files they come from."""
+    tasks = -(-count // ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def usertype_classifier(trips: DataFrame, split: str = "2024-04-01", seed: int = 11) -> DataFrame:
     """Train on trips before ``split``, evaluate on the rest: one row with
     row counts, ROC AUC and accuracy at a 0.5 threshold."""
     data = usertype_features(trips)
     cut = F.lit(f"{split} 00:00:00").cast("timestamp_ntz")
-    train = data.filter(F.col("starttime") < cut)
+    n_train, n_test = data.agg(F.count_if(F.col("starttime") < cut), F.count_if(F.col("starttime") >= cut)).first()
+    train = dealt_out(data.filter(F.col("starttime") < cut), n_train)
     test = data.filter(F.col("starttime") >= cut)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -77,8 +90,6 @@ def usertype_classifier(trips: DataFrame, split: str = "2024-04-01", seed: int =
     ).evaluate(scored)
     acc = scored.agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
     spark = trips.sparkSession
-    n_train = train.count()
-    n_test = test.count()
     return spark.createDataFrame(
         [(n_train, n_test, float(auc), float(acc) if acc is not None else None)],
         "train_rows bigint, eval_rows bigint, auc double, accuracy double",
